@@ -8,7 +8,14 @@ session's checkpoint folder and return the written result.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.functions.json import is_object, parse
+from tidemark.operators import landing as L
+from tidemark.operators import summaries as R
 
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
@@ -120,3 +127,97 @@ def asset_identity_join(spark: SparkSession, root: str) -> DataFrame:
         read_table(spark, root, "asset_mappings"),
         read_table(spark, root, "curated_assets"),
     )
+
+
+# --- landing ----------------------------------------------------------------------------------------
+
+# Load clock and fallback batch id of a landing run started from these jobs; pass your own to the
+# library functions for other runs.
+LOAD_TIME = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
+DEFAULT_BATCH_ID = "batch-default"
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` under the checkpoint folder and read it back, cutting its lineage."""
+    path = work_dir(df.sparkSession, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def envelope_check(spark: SparkSession, root: str) -> DataFrame:
+    return L.envelope_check(read_table(spark, root, "extracted_records"))
+
+
+def payload_validate(spark: SparkSession, root: str) -> DataFrame:
+    """Validity and error list of every extracted record whose payload is a JSON object."""
+    ex = read_table(spark, root, "extracted_records")
+    objects = ex.where(is_object(parse(F.col("payload"))))
+    return L.validate(objects).select(
+        "input_seq", "source", "entity", "schema_name", "schema_version", "is_valid", "validation_errors"
+    )
+
+
+def payload_hash(spark: SparkSession, root: str) -> DataFrame:
+    ex = read_table(spark, root, "extracted_records")
+    return L.with_payload_hash(ex).where(F.col("payload_hash").isNotNull()).select("input_seq", "payload_hash")
+
+
+def raw_record_id(spark: SparkSession, root: str) -> DataFrame:
+    ok, _ = L.split_envelope(read_table(spark, root, "extracted_records"))
+    return L.with_record_id(ok).select("input_seq", "id")
+
+
+def _prepared(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(L.prepare(read_table(spark, root, "extracted_records"), DEFAULT_BATCH_ID), "prepared")
+
+
+def idempotent_append(spark: SparkSession, root: str) -> DataFrame:
+    return L.choose_new(_prepared(spark, root), raw_records(spark, root)).select("id", "input_seq")
+
+
+def _tagged(spark: SparkSession, root: str) -> DataFrame:
+    return materialize(L.tag_inserted(_prepared(spark, root), raw_records(spark, root)), "tagged")
+
+
+def land_extracted_records(spark: SparkSession, root: str) -> DataFrame:
+    """Land the incoming batch: quarantine, append new rows to a partitioned raw table, write the summary."""
+    run = work_dir(spark, "land_extracted_records")
+    extracted = read_table(spark, root, "extracted_records")
+    _, quarantined = L.split_envelope(extracted)
+    quarantined.write.mode("overwrite").parquet(f"{run}/quarantine")
+    tagged = _tagged(spark, root)
+    rows = L.to_raw_rows(tagged.where("inserted"), LOAD_TIME)
+    L.append_raw(rows, f"{run}/raw")
+    R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary")
+    landed = spark.read.parquet(f"{run}/raw")
+    return landed.select(*L.RAW_COLUMNS)
+
+
+def route_by_entity(spark: SparkSession, root: str) -> DataFrame:
+    """Write the raw table partitioned by source, entity and extraction date, then count each partition."""
+    target = work_dir(spark, "raw_by_entity")
+    L.append_raw(raw_records(spark, root), target)
+    return L.route_by_entity(spark.read.parquet(target))
+
+
+def entity_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.entity_run_summary(_tagged(spark, root)).select(
+        "source", "entity", "batch_id", "extracted", "valid", "invalid", "inserted", "valid_inserted",
+        "skipped", "failed",
+    )
+
+
+def source_run_summary(spark: SparkSession, root: str) -> DataFrame:
+    return R.source_run_summary(R.entity_run_summary(_tagged(spark, root)))
+
+
+def validation_error_report(spark: SparkSession, root: str) -> DataFrame:
+    return R.validation_error_report(raw_records(spark, root))
+
+
+def completion_gate(spark: SparkSession, root: str) -> DataFrame:
+    """Entities ready for a rebuild; they are appended to a completions table."""
+    ready = R.completion_gate(R.entity_run_summary(_tagged(spark, root)))
+    target = work_dir(spark, "completions")
+    ready.withColumn("completed_at", F.lit(LOAD_TIME).cast("timestamp")).write.mode("append").parquet(target)
+    return spark.read.parquet(target).select("source", "entity", "inserted", "invalid")

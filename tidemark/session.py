@@ -36,9 +36,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def ensure_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC; every date and hour bucket depends on it."""
+    """Pin the session settings the library relies on.
+
+    The time zone must be UTC (every date and hour bucket depends on it), and a JSON object with a repeated
+    key keeps its last value, as common JSON parsers do, instead of failing to parse.
+    """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:
