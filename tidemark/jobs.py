@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.json import is_object, parse
 from tidemark.operators import landing as L
 from tidemark.operators import summaries as R
+from tidemark.sources import api, seeds
 
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
@@ -221,3 +222,98 @@ def completion_gate(spark: SparkSession, root: str) -> DataFrame:
     target = work_dir(spark, "completions")
     ready.withColumn("completed_at", F.lit(LOAD_TIME).cast("timestamp")).write.mode("append").parquet(target)
     return spark.read.parquet(target).select("source", "entity", "inserted", "invalid")
+
+
+# --- captured responses -------------------------------------------------------------------------------
+
+MAX_PAGES = 1
+VS_CURRENCIES = ("usd",)
+
+
+def _responses(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "api_responses")
+
+
+def _active_markets(spark: SparkSession, root: str) -> DataFrame:
+    return seeds.market_universe(read_table(spark, root, "market_universe"))
+
+
+def request_grid(spark: SparkSession, root: str) -> DataFrame:
+    return api.request_grid(read_table(spark, root, "asset_mappings"), VS_CURRENCIES)
+
+
+def response_error_split(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected responses, also written to a quarantine folder."""
+    rejects = api.response_error_split(_responses(spark, root))
+    return materialize(rejects, "response_quarantine")
+
+
+def response_list_explode(spark: SparkSession, root: str) -> DataFrame:
+    return api.response_list_explode(_responses(spark, root)).select(
+        "response_id", "position", "source", "entity", "source_record_id", "observed_at", "extracted_at", "payload")
+
+
+def response_object_unwrap(spark: SparkSession, root: str) -> DataFrame:
+    responses = _responses(spark, root)
+    api.response_rejects_without_data(responses).write.mode("overwrite").parquet(
+        work_dir(spark, "snapshot_rejects"))
+    return api.response_object_unwrap(responses)
+
+
+def response_keyed_explode(spark: SparkSession, root: str) -> DataFrame:
+    return api.response_keyed_explode(_responses(spark, root)).select(
+        "response_id", "symbol", "trading_date", "source_record_id", "payload")
+
+
+def page_cutoff(spark: SparkSession, root: str) -> DataFrame:
+    return api.page_cutoff(_responses(spark, root), MAX_PAGES)
+
+
+def market_snapshot_records(spark: SparkSession, root: str) -> DataFrame:
+    return api.market_snapshot_records(_responses(spark, root), MAX_PAGES).select(
+        "response_id", "position", "source_record_id", "observed_at", "extracted_at", "payload")
+
+
+def ohlc_array_records(spark: SparkSession, root: str) -> DataFrame:
+    responses = _responses(spark, root)
+    api.ohlc_rejects(responses).write.mode("overwrite").parquet(work_dir(spark, "candle_rejects"))
+    return api.ohlc_array_records(responses).select(
+        "response_id", "position", "coin_id", "vs_currency", "days", "interval", "timestamp_ms",
+        "open", "high", "low", "close", "observed_at", "source_record_id")
+
+
+def market_chart_align(spark: SparkSession, root: str) -> DataFrame:
+    return api.market_chart_align(_responses(spark, root)).select(
+        "response_id", "timestamp_ms", "coin_id", "vs_currency", "days", "interval", "price", "market_cap",
+        "total_volume", "observed_at", "source_record_id")
+
+
+def ticker_records(spark: SparkSession, root: str) -> DataFrame:
+    return api.ticker_records(_responses(spark, root), _active_markets(spark, root)).select(
+        "response_id", "exchange_id", "symbol", "base_asset", "quote_asset", "observed_at", "source_record_id",
+        "bid", "ask", "last", "base_volume", "quote_volume")
+
+
+def order_book_records(spark: SparkSession, root: str) -> DataFrame:
+    return api.order_book_records(_responses(spark, root), _active_markets(spark, root)).select(
+        "response_id", "exchange_id", "symbol", "order_book_limit", "observed_at", "source_record_id", "nonce",
+        "best_bid", "best_ask", "bids", "asks")
+
+
+def capture_api_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Extracted records of a whole capture run; rejected responses go to a quarantine folder."""
+    records, rejects = api.capture_api_responses(
+        _responses(spark, root), seeds.require_active(_active_markets(spark, root)), MAX_PAGES)
+    rejects.write.mode("overwrite").parquet(work_dir(spark, "capture_rejects"))
+    return records
+
+
+def market_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Active markets; invalid rows are reported to a folder and an empty universe is an error."""
+    universe = read_table(spark, root, "market_universe")
+    seeds.universe_rejects(universe).write.mode("overwrite").parquet(work_dir(spark, "universe_rejects"))
+    return seeds.require_active(seeds.market_universe(universe))
+
+
+def mapped_provider_ids(spark: SparkSession, root: str) -> DataFrame:
+    return seeds.mapped_provider_ids(read_table(spark, root, "asset_mappings"), "coingecko")
