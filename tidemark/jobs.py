@@ -17,6 +17,7 @@ from tidemark.functions.json import is_object, parse
 from tidemark.operators import landing as L
 from tidemark.operators import summaries as R
 from tidemark.sources import api, seeds
+from tidemark.sources import csv_files as csv
 
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
@@ -317,3 +318,57 @@ def market_universe(spark: SparkSession, root: str) -> DataFrame:
 
 def mapped_provider_ids(spark: SparkSession, root: str) -> DataFrame:
     return seeds.mapped_provider_ids(read_table(spark, root, "asset_mappings"), "coingecko")
+
+
+# --- delivered CSV files ----------------------------------------------------------------------------------
+
+# The import window of the backfill job (inclusive UTC dates).
+BACKFILL_START = dt.date(2026, 2, 1)
+BACKFILL_END = dt.date(2026, 2, 28)
+
+
+def _csv(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "csv_files")
+
+
+def csv_contract_scan(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_contract_scan(_csv(spark, root))
+
+
+def csv_header_check(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_header_check(_csv(spark, root))
+
+
+def csv_filename_identity(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_filename_identity(_csv(spark, root))
+
+
+def csv_header_identity(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_header_identity(_csv(spark, root))
+
+
+def csv_row_envelope(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_row_envelope(_csv(spark, root)).select(
+        "file_id", "row_number", "source", "entity", "source_record_id", "observed_at", "payload")
+
+
+def csv_row_checks(spark: SparkSession, root: str) -> DataFrame:
+    return csv.csv_row_checks(_csv(spark, root))
+
+
+def csv_backfill_window(spark: SparkSession, root: str) -> DataFrame:
+    return csv.backfill_window(csv.csv_row_envelope(_csv(spark, root)), BACKFILL_START, BACKFILL_END).select(
+        "file_id", "row_number")
+
+
+def import_csv_files(spark: SparkSession, root: str) -> DataFrame:
+    """Import the delivered files into a partitioned raw table; flagged rows land invalid with their errors."""
+    run = work_dir(spark, "import_csv_files")
+    csv.csv_header_check(_csv(spark, root)).write.mode("overwrite").parquet(f"{run}/rejected_files")
+    extracted = csv.csv_extracted_records(_csv(spark, root), LOAD_TIME, BACKFILL_START, BACKFILL_END)
+    prepared = L.prepare(extracted, DEFAULT_BATCH_ID)
+    prepared = L.add_record_errors(prepared, "row_errors", path="_meta", error_type="value_error")
+    tagged = materialize(L.tag_inserted(prepared, raw_records(spark, root)), "csv_tagged")
+    L.append_raw(L.to_raw_rows(tagged.where("inserted"), LOAD_TIME), f"{run}/raw")
+    R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary")
+    return spark.read.parquet(f"{run}/raw").select(*L.RAW_COLUMNS)
