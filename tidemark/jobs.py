@@ -14,13 +14,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.json import is_object, parse
+from tidemark.operators import analytics as A
 from tidemark.operators import landing as L
+from tidemark.operators import quality as Q
 from tidemark.operators import summaries as R
-from tidemark.sources import api, seeds
-from tidemark.sources import csv_files as csv
-
 from tidemark.plans import marts as M
+from tidemark.plans import refresh
 from tidemark.plans import staging as S
+from tidemark.sources import api, seeds
+from tidemark.sources import audit_log as audit
+from tidemark.sources import change_stores as changes
+from tidemark.sources import csv_files as csv
 from tidemark.session import work_dir
 from tidemark.sources.tables import raw_records, read_table
 
@@ -84,8 +88,6 @@ def ohlc_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 def ohlcv_daily(spark: SparkSession, root: str) -> DataFrame:
     """Daily OHLCV mart, written in full; its grain, not-null and midnight checks run after the build."""
-    from tidemark.operators import quality as Q
-
     built = M.publish(M.ohlcv_daily(raw_records(spark, root)), work_dir(spark, "mart_ohlcv_daily"))
     Q.run_checks(built, Q.OHLCV_DAILY_CHECKS, model="mart_ohlcv_daily")
     return built
@@ -100,24 +102,18 @@ def mart_order_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mart_curated_assets(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import quality as Q
-
     mart = M.mart_curated_assets(read_table(spark, root, "curated_assets"))
     Q.run_checks(mart, Q.CURATED_ASSETS_CHECKS, model="mart_curated_assets")
     return mart
 
 
 def mart_curated_platforms(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import quality as Q
-
     mart = M.mart_curated_platforms(read_table(spark, root, "curated_platforms"))
     Q.run_checks(mart, Q.CURATED_PLATFORMS_CHECKS, model="mart_curated_platforms")
     return mart
 
 
 def mart_provider_mappings(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import quality as Q
-
     mart = M.mart_provider_mappings(read_table(spark, root, "asset_mappings"))
     Q.run_checks(mart, Q.PROVIDER_MAPPINGS_CHECKS, model="mart_provider_mappings")
     return mart
@@ -372,3 +368,113 @@ def import_csv_files(spark: SparkSession, root: str) -> DataFrame:
     L.append_raw(L.to_raw_rows(tagged.where("inserted"), LOAD_TIME), f"{run}/raw")
     R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary")
     return spark.read.parquet(f"{run}/raw").select(*L.RAW_COLUMNS)
+
+
+# --- change stores and the audit log -------------------------------------------------------------------
+
+# Cursor of the incremental change-store import and clock of the audit-log retention job.
+CHANGE_CURSOR = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+AUDIT_NOW = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
+
+
+def import_change_records(spark: SparkSession, root: str) -> DataFrame:
+    """Store rows updated after the cursor as extracted records; rejects reported; the records are landed."""
+    rows = read_table(spark, root, "change_records")
+    run = work_dir(spark, "import_change_records")
+    changes.change_record_rejects(rows, CHANGE_CURSOR).write.mode("overwrite").parquet(f"{run}/rejects")
+    records = changes.import_change_records(rows, CHANGE_CURSOR)
+    extracted = records.select(
+        F.xxhash64("db_file", "id").alias("input_seq"), "source", "entity", "payload",
+        F.lit(LOAD_TIME).cast("timestamp").alias("extracted_at"), "observed_at", "source_record_id",
+        F.lit(None).cast("string").alias("batch_id"))
+    tagged = materialize(L.tag_inserted(L.prepare(extracted, DEFAULT_BATCH_ID), raw_records(spark, root)),
+                         "change_tagged")
+    L.append_raw(L.to_raw_rows(tagged.where("inserted"), LOAD_TIME), f"{run}/raw")
+    return records
+
+
+def prune_audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Kept audit lines; the log is rewritten with only them, in line order."""
+    kept = audit.prune_audit_log(read_table(spark, root, "audit_lines"), AUDIT_NOW)
+    kept = materialize(kept, "audit_kept")
+    audit.rewrite_log(kept, work_dir(spark, "audit_log"))
+    return kept
+
+
+# --- data checks ---------------------------------------------------------------------------------------
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    tickers = S.stage_tickers(raw_records(spark, root))
+    return Q.check_not_null(tickers, ["exchange_id", "symbol", "observed_at", "raw_record_id", "extracted_at"],
+                            "raw_record_id")
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_unique(M.mart_provider_mappings(read_table(spark, root, "asset_mappings")), "provider_asset_id")
+
+
+def check_unique_grain(spark: SparkSession, root: str) -> DataFrame:
+    return Q.check_unique_grain(S.stage_daily_prices(raw_records(spark, root)), ["symbol", "trading_date"])
+
+
+def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    candles = M.daily_candles(raw_records(spark, root))
+    return Q.check_accepted_values(candles, "days", [30]).unionByName(
+        Q.check_accepted_values(candles, "interval", ["daily"]))
+
+
+def check_expression(spark: SparkSession, root: str) -> DataFrame:
+    raw = raw_records(spark, root)
+    prices = Q.check_expression(S.stage_coin_markets(raw), "current_price_usd >= 0").select(
+        F.lit("price_non_negative").alias("check"), "raw_record_id")
+    midnight = Q.check_expression(M.daily_candles(raw), "observed_at = date_trunc('day', observed_at)").select(
+        F.lit("midnight_aligned").alias("check"), "raw_record_id")
+    return prices.unionByName(midnight)
+
+
+def _builders(spark: SparkSession, root: str):
+    return refresh.model_builders(
+        raw_records(spark, root), read_table(spark, root, "curated_assets"),
+        read_table(spark, root, "curated_platforms"), read_table(spark, root, "asset_mappings"))
+
+
+def run_data_checks(spark: SparkSession, root: str) -> DataFrame:
+    """Build every checked model, publish it, and report (model, check, failures) beside the marts."""
+    builders = _builders(spark, root)
+    checked = [n for n in builders if refresh.checks_of(n)]
+    return refresh.refresh(builders, work_dir(spark, "marts"), only=checked)
+
+
+def refresh_marts(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every staging model and mart, then run their declared checks; returns the check report."""
+    return refresh.refresh(_builders(spark, root), work_dir(spark, "marts"))
+
+
+# --- analytics over the marts ----------------------------------------------------------------------------
+
+def coin_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    return A.coin_monthly_summary(M.ohlcv_daily(raw_records(spark, root)), min_days=1)
+
+
+def daily_volume_rank(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_volume_rank(M.ohlcv_daily(raw_records(spark, root)))
+
+
+def daily_close_change(spark: SparkSession, root: str) -> DataFrame:
+    return A.daily_close_change(M.ohlcv_daily(raw_records(spark, root)))
+
+
+def ticker_hourly_buckets(spark: SparkSession, root: str) -> DataFrame:
+    return A.ticker_hourly_buckets(S.stage_tickers(raw_records(spark, root)))
+
+
+def widest_spreads_top_k(spark: SparkSession, root: str) -> DataFrame:
+    return A.widest_spreads_top_k(M.mart_order_books(raw_records(spark, root)), k=1000)
+
+
+def approx_distinct_instruments(spark: SparkSession, root: str) -> DataFrame:
+    return A.approx_distinct_instruments(raw_records(spark, root))
+
+
+def ticker_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return A.ticker_spread_quantiles(S.stage_tickers(raw_records(spark, root)))

@@ -195,6 +195,7 @@ MODEL_CHECKS: dict[str, tuple] = {
                          Expression("midnight_aligned", "observed_at = date_trunc('day', observed_at)"),
                          *LINEAGE_NOT_NULL),
     "mart_coins": (NotNull("coin_id"), Unique("coin_id"), NotNull("raw_record_id")),
+    "mart_asset_platforms": (NotNull("id"), Unique("id"), NotNull("raw_record_id")),
     "mart_order_books": (NotNull("exchange_id"), NotNull("symbol"), NotNull("observed_at"),
                          UniqueGrain(("exchange_id", "symbol", "observed_at")), *LINEAGE_NOT_NULL),
     "mart_curated_assets": (NotNull("internal_asset_id"), Unique("internal_asset_id")),
