@@ -27,6 +27,8 @@ from tidemark.sources import change_stores as changes
 from tidemark.sources import csv_files as csv
 from tidemark.session import work_dir
 from tidemark.sources.tables import raw_records, read_table
+from tidemark.streaming import landing as landing_stream
+from tidemark.streaming import refresh as refresh_stream
 
 
 # --- staging models -------------------------------------------------------------------------------
@@ -478,3 +480,42 @@ def approx_distinct_instruments(spark: SparkSession, root: str) -> DataFrame:
 
 def ticker_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.ticker_spread_quantiles(S.stage_tickers(raw_records(spark, root)))
+
+
+# --- streaming -----------------------------------------------------------------------------------------
+
+RAW_SCHEMA = (
+    "id string, source string, entity string, source_record_id string, observed_at timestamp, "
+    "extracted_at timestamp, loaded_at timestamp, batch_id string, schema_name string, schema_version string, "
+    "is_valid boolean, validation_errors array<struct<path:string,message:string,type:string>>, payload string"
+)
+
+
+def single_file_glob(path: str) -> str:
+    """A glob matching exactly ``path``; a file stream over a single-file table needs a glob, not a file path."""
+    return path[:-1] + "[" + path[-1] + "]"
+
+
+def stream_landing(spark: SparkSession, root: str) -> DataFrame:
+    """Land the extracted records as a stream (drained with an available-now trigger); returns the appended rows."""
+    run = work_dir(spark, "stream_landing")
+    query = landing_stream.start_landing_stream(
+        spark, single_file_glob(f"{root}/extracted_records.parquet"), target=f"{run}/raw", work=f"{run}/work",
+        checkpoint=f"{run}/checkpoint", load_time=LOAD_TIME, default_batch_id=DEFAULT_BATCH_ID,
+        base_raw=raw_records(spark, root))
+    query.awaitTermination()
+    return spark.read.parquet(f"{run}/raw").select(
+        "id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "batch_id", "is_valid",
+        "payload")
+
+
+def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild the daily candle mart from a stream over the raw table; returns the newest mart version."""
+    run = work_dir(spark, "stream_refresh")
+    mart_root = f"{run}/mart_ohlc_candles"
+    query = refresh_stream.start_refresh_stream(
+        spark, single_file_glob(f"{root}/raw_records.parquet"), raw_loader=lambda: raw_records(spark, root), mart_root=mart_root,
+        checkpoint=f"{run}/checkpoint", raw_schema=RAW_SCHEMA)
+    query.awaitTermination()
+    latest = refresh_stream.latest_version(spark, mart_root)
+    return spark.read.parquet(latest)
