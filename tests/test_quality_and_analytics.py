@@ -6,7 +6,6 @@ import pandas as pd
 
 from builders import candle, raw_df, raw_row, t
 from tidemark import jobs
-from tidemark.operators import analytics as A
 from tidemark.operators import quality as Q
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
