@@ -12,12 +12,18 @@ from __future__ import annotations
 
 import hashlib
 import json as _json
+import sys
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
+from pyspark import cloudpickle
+
+# The Arrow-batched helpers below travel to the executors by value, so the workers need only the standard
+# library, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def parse(text: Column | str) -> Column:

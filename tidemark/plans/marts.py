@@ -21,7 +21,11 @@ LINEAGE = S.LINEAGE
 
 def mart_coins(raw: DataFrame) -> DataFrame:
     """Coins with an upper-case symbol; ``last_seen_at`` is when the current version was first captured."""
-    return S.stage_coins(raw).select(
+    return coins_from_stage(S.stage_coins(raw))
+
+
+def coins_from_stage(staged: DataFrame) -> DataFrame:
+    return staged.select(
         "coin_id",
         "coin_symbol",
         F.upper("coin_symbol").alias("coin_symbol_upper"),
@@ -32,7 +36,11 @@ def mart_coins(raw: DataFrame) -> DataFrame:
 
 
 def mart_asset_platforms(raw: DataFrame) -> DataFrame:
-    return S.stage_asset_platforms(raw).select(
+    return platforms_from_stage(S.stage_asset_platforms(raw))
+
+
+def platforms_from_stage(staged: DataFrame) -> DataFrame:
+    return staged.select(
         F.col("asset_platform_id").alias("id"),
         F.col("asset_platform_name").alias("name"),
         F.col("extracted_at").alias("last_seen_at"),
@@ -71,10 +79,15 @@ def ohlcv_daily(raw: DataFrame) -> DataFrame:
     A day whose metric is not exactly at midnight has no row; ``interval`` is not a join key, so two metric
     intervals at one instant give two rows (the grain check reports it).
     """
-    candles = daily_candles(raw).select(
+    return ohlcv_from_parts(daily_candles(raw), S.stage_market_chart(raw))
+
+
+def ohlcv_from_parts(daily: DataFrame, staged_metrics: DataFrame) -> DataFrame:
+    """The daily OHLCV join of daily candles and staged daily metrics."""
+    candles = daily.select(
         "coin_id", "vs_currency", "observed_at", "open", "high", "low", "close", *LINEAGE
     )
-    metrics = S.stage_market_chart(raw).select(
+    metrics = staged_metrics.select(
         "coin_id", "vs_currency", "observed_at",
         F.col("total_volume").alias("volume"), "market_cap", "price",
     )
@@ -91,7 +104,10 @@ def mart_tickers(raw: DataFrame) -> DataFrame:
 
 def mart_order_books(raw: DataFrame) -> DataFrame:
     """Order books with exact decimal spread and mid price; null when a side is missing; crossed books kept."""
-    ob = S.stage_order_books(raw)
+    return order_books_from_stage(S.stage_order_books(raw))
+
+
+def order_books_from_stage(ob: DataFrame) -> DataFrame:
     spread = (F.col("best_ask") - F.col("best_bid")).cast(S.PRICE)
     mid = ((F.col("best_bid") + F.col("best_ask")) / F.lit(2)).cast(S.PRICE)
     return ob.select(

@@ -1,8 +1,9 @@
 """Rebuilding the staging models and marts and checking them.
 
-``build_models`` returns every model as a lazy DataFrame. ``refresh`` writes
-each one in full under a run folder, runs the model's declared checks on the
-written table (so checks read Parquet, not the whole plan again) and writes
+``model_builders`` states every model as a function of its upstream models.
+``refresh`` writes each one in full under a run folder in dependency order
+(so a mart reads its published staging table instead of re-parsing raw
+payloads), runs each model's declared checks on the written table and writes
 the check report beside the marts. ``MARTS_BY_ENTITY`` says which models an
 entity feeds, so an incremental refresh rebuilds only those.
 """
@@ -10,38 +11,53 @@ entity feeds, so an incremental refresh rebuilds only those.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.operators import quality as Q
+from tidemark.operators.rollup import ohlc_daily_rollup
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
 
 
+# Marts that pass their staging model through unchanged share its declared checks.
+PASS_THROUGH = {
+    "mart_market_snapshots": "stage_coin_markets",
+    "mart_global_market": "stage_global_market",
+    "mart_global_defi": "stage_global_defi",
+    "mart_daily_metrics": "stage_market_chart",
+    "mart_tickers": "stage_tickers",
+    "mart_daily_prices": "stage_daily_prices",
+    "mart_csv_ohlcv": "stage_csv_ohlcv",
+    "mart_macro_observations": "stage_macro_series",
+}
+
+
+Builder = Callable[[Callable[[str], DataFrame]], DataFrame]
+
+
 def model_builders(raw: DataFrame, assets: DataFrame, platforms: DataFrame, mappings: DataFrame
-                   ) -> dict[str, Callable[[], DataFrame]]:
-    builders: dict[str, Callable[[], DataFrame]] = {
-        name: (lambda f=f: f(raw)) for name, f in S.STAGING_MODELS.items()
-    }
+                   ) -> dict[str, Builder]:
+    """Each model as a function of ``get``, which returns an upstream model by name.
+
+    Marts read their staging model through ``get``, so a refresh that has already published the staging
+    model builds the mart from that Parquet table instead of parsing the raw payloads again.
+    """
+    builders: dict[str, Builder] = {name: (lambda get, f=f: f(raw)) for name, f in S.STAGING_MODELS.items()}
     builders.update({
-        "mart_coins": lambda: M.mart_coins(raw),
-        "mart_asset_platforms": lambda: M.mart_asset_platforms(raw),
-        "mart_market_snapshots": lambda: M.mart_market_snapshots(raw),
-        "mart_global_market": lambda: M.mart_global_market(raw),
-        "mart_global_defi": lambda: M.mart_global_defi(raw),
-        "mart_ohlc_candles": lambda: M.mart_ohlc_candles(raw),
-        "mart_daily_metrics": lambda: M.mart_daily_metrics(raw),
-        "mart_ohlcv_daily": lambda: M.ohlcv_daily(raw),
-        "mart_tickers": lambda: M.mart_tickers(raw),
-        "mart_order_books": lambda: M.mart_order_books(raw),
-        "mart_daily_prices": lambda: M.mart_daily_prices(raw),
-        "mart_csv_ohlcv": lambda: M.mart_csv_ohlcv(raw),
-        "mart_macro_observations": lambda: M.mart_macro_observations(raw),
-        "mart_curated_assets": lambda: M.mart_curated_assets(assets),
-        "mart_curated_platforms": lambda: M.mart_curated_platforms(platforms),
-        "mart_provider_mappings": lambda: M.mart_provider_mappings(mappings),
+        "mart_coins": lambda get: M.coins_from_stage(get("stage_coins")),
+        "mart_asset_platforms": lambda get: M.platforms_from_stage(get("stage_asset_platforms")),
+        "mart_ohlc_candles": lambda get: ohlc_daily_rollup(get("stage_coin_ohlc")),
+        "mart_ohlcv_daily": lambda get: M.ohlcv_from_parts(get("mart_ohlc_candles"), get("stage_market_chart")),
+        "mart_order_books": lambda get: M.order_books_from_stage(get("stage_order_books")),
+        "mart_curated_assets": lambda get: M.mart_curated_assets(assets),
+        "mart_curated_platforms": lambda get: M.mart_curated_platforms(platforms),
+        "mart_provider_mappings": lambda get: M.mart_provider_mappings(mappings),
     })
+    for mart, stage in PASS_THROUGH.items():
+        builders[mart] = lambda get, stage=stage: get(stage)
     return builders
 
 
@@ -62,46 +78,82 @@ MARTS_BY_ENTITY: dict[tuple[str, str], tuple[str, ...]] = {
 }
 
 
-# Marts that pass their staging model through unchanged share its declared checks.
-PASS_THROUGH = {
-    "mart_market_snapshots": "stage_coin_markets",
-    "mart_global_market": "stage_global_market",
-    "mart_global_defi": "stage_global_defi",
-    "mart_daily_metrics": "stage_market_chart",
-    "mart_tickers": "stage_tickers",
-    "mart_daily_prices": "stage_daily_prices",
-    "mart_csv_ohlcv": "stage_csv_ohlcv",
-    "mart_macro_observations": "stage_macro_series",
-}
-
-
 def checks_of(model: str) -> tuple:
     """Declared checks of a model."""
     return Q.MODEL_CHECKS.get(model) or Q.MODEL_CHECKS.get(PASS_THROUGH.get(model, ""), ())
 
 
+# Upstream models of each mart (staging models and the curated marts read only tables).
+DEPENDS: dict[str, tuple[str, ...]] = {
+    "mart_coins": ("stage_coins",),
+    "mart_asset_platforms": ("stage_asset_platforms",),
+    "mart_ohlc_candles": ("stage_coin_ohlc",),
+    "mart_ohlcv_daily": ("mart_ohlc_candles", "stage_market_chart"),
+    "mart_order_books": ("stage_order_books",),
+    **{mart: (stage,) for mart, stage in PASS_THROUGH.items()},
+}
+
+# Independent models are published concurrently; Spark schedules the jobs of several driver threads at once.
+PARALLEL_JOBS = 8
+
+
+def _closure(names: Iterable[str]) -> list[str]:
+    out: list[str] = []
+
+    def visit(n: str) -> None:
+        for d in DEPENDS.get(n, ()):
+            visit(d)
+        if n not in out:
+            out.append(n)
+
+    for n in names:
+        visit(n)
+    return out
+
+
 def check_report(models: dict[str, DataFrame]) -> DataFrame:
-    """(model, check, failures) for the declared checks of the given built models."""
-    parts = [Q.check_report(df, checks_of(name), name) for name, df in models.items() if checks_of(name)]
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
+    """(model, check, failures) for the declared checks of the given built models.
 
+    Each model's report is a handful of rows (one per declared check), computed concurrently and gathered on
+    the driver; its size depends on the number of checks, never on the data.
+    """
+    checked = [(name, df) for name, df in models.items() if checks_of(name)]
+    spark = checked[0][1].sparkSession
 
-def refresh(builders: dict[str, Callable[[], DataFrame]], run_dir: str, only: Iterable[str] | None = None
-            ) -> DataFrame:
+    def one(item):
+        name, df = item
+        return [tuple(r) for r in Q.check_report(df, checks_of(name), name).collect()]
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        rows = [row for part in pool.map(one, checked) for row in part]
+    return spark.createDataFrame(rows, "model string, check string, failures bigint")
+
+
+def refresh(builders: dict[str, Builder], run_dir: str, only: Iterable[str] | None = None) -> DataFrame:
     """Write the selected models in full under ``run_dir``, check them, and write the report beside them.
 
-    Returns the check report (read back from where it was written).
+    Models are published in dependency waves, the models of a wave concurrently; each model reads its
+    upstream models from their published Parquet tables. Returns the check report (read back from where it
+    was written).
     """
-    names = list(builders) if only is None else [n for n in builders if n in set(only)]
-    built: dict[str, DataFrame] = {}
-    for name in names:
-        df = builders[name]()
+    wanted = list(builders) if only is None else [n for n in builders if n in set(only)]
+    todo = _closure(wanted)
+    published: dict[str, DataFrame] = {}
+
+    def get(name: str) -> DataFrame:
+        return published[name]
+
+    def build(name: str) -> tuple[str, DataFrame]:
+        df = builders[name](get)
         df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
-        built[name] = df.sparkSession.read.parquet(f"{run_dir}/{name}")
-    report = check_report({n: d for n, d in built.items() if checks_of(n)})
-    spark = next(iter(built.values())).sparkSession
+        return name, df.sparkSession.read.parquet(f"{run_dir}/{name}")
+
+    with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
+        while len(published) < len(todo):
+            wave = [n for n in todo if n not in published and all(d in published for d in DEPENDS.get(n, ()))]
+            for name, df in pool.map(build, wave):
+                published[name] = df
+    report = check_report({n: published[n] for n in wanted if checks_of(n)})
+    spark = next(iter(published.values())).sparkSession
     report.write.mode("overwrite").parquet(f"{run_dir}/_check_report")
     return spark.read.parquet(f"{run_dir}/_check_report").select("model", "check", F.col("failures"))
