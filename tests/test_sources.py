@@ -230,3 +230,28 @@ def test_audit_retention(spark):
     ]
     df = spark.createDataFrame(lines, "line_no bigint, line string")
     assert sorted(r["line_no"] for r in audit_log.prune_audit_log(df, now).collect()) == [0, 2]
+
+
+def test_read_change_stores_from_sqlite_files(spark, tmp_path):
+    import sqlite3
+    # made-up store file
+    db = tmp_path / "store.sqlite"
+    con = sqlite3.connect(db)
+    con.execute("CREATE TABLE records (id TEXT PRIMARY KEY, project_id TEXT, entity TEXT, local_id TEXT, "
+                "payload_json TEXT, created_at TEXT, updated_at TEXT, source TEXT, captured_at TEXT, "
+                "metadata_json TEXT, deleted_at TEXT)")
+    con.execute("INSERT INTO records VALUES ('r1', 'agent-pipe', 'note', 'L1', '{\"a\": 1}', '2026-01-01T00:00:00Z', "
+                "'2026-01-01T01:00:00Z', NULL, NULL, NULL, '2026-01-01T02:00:00Z')")
+    con.commit()
+    con.close()
+    rows = change_stores.read_change_stores(spark, str(tmp_path / "*.sqlite")).collect()
+    assert len(rows) == 1 and rows[0]["id"] == "r1" and rows[0]["deleted_at"] == "2026-01-01T02:00:00Z"
+    records = change_stores.import_change_records(change_stores.read_change_stores(spark, str(tmp_path / "*.sqlite")))
+    assert records.collect()[0]["source"] == "agent_pipe"
+
+
+def test_read_delivered_files(spark, tmp_path):
+    (tmp_path / "m.csv").write_text("observation_date,SER1\n2026-01-05,1.5\n")
+    files = csv_files.read_delivered_files(spark, str(tmp_path / "*.csv"), "fred_series")
+    cells = csv_files.csv_contract_scan(files).collect()
+    assert {(r["header"], r["value"]) for r in cells} == {("observation_date", "2026-01-05"), ("SER1", "1.5")}

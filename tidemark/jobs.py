@@ -519,3 +519,41 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     query.awaitTermination()
     latest = refresh_stream.latest_version(spark, mart_root)
     return spark.read.parquet(latest)
+
+
+# --- pass-through and renamed marts --------------------------------------------------------------------
+
+def mart_asset_platforms(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_asset_platforms(raw_records(spark, root)), work_dir(spark, "mart_asset_platforms"))
+
+
+def mart_market_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_market_snapshots(raw_records(spark, root)), work_dir(spark, "mart_market_snapshots"))
+
+
+def mart_global_market(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_global_market(raw_records(spark, root)), work_dir(spark, "mart_global_market"))
+
+
+def mart_global_defi(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_global_defi(raw_records(spark, root)), work_dir(spark, "mart_global_defi"))
+
+
+def mart_daily_metrics(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_daily_metrics(raw_records(spark, root)), work_dir(spark, "mart_daily_metrics"))
+
+
+def mart_tickers(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_tickers(raw_records(spark, root)), work_dir(spark, "mart_tickers"))
+
+
+def mart_daily_prices(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_daily_prices(raw_records(spark, root)), work_dir(spark, "mart_daily_prices"))
+
+
+def mart_csv_ohlcv(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_csv_ohlcv(raw_records(spark, root)), work_dir(spark, "mart_csv_ohlcv"))
+
+
+def mart_macro_observations(spark: SparkSession, root: str) -> DataFrame:
+    return M.publish(M.mart_macro_observations(raw_records(spark, root)), work_dir(spark, "mart_macro_observations"))

@@ -10,6 +10,9 @@ malformed JSON are reported, not returned. Everything is a narrow projection.
 
 from __future__ import annotations
 
+import sys
+
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,3 +61,43 @@ def import_change_records(rows: DataFrame, cursor=None) -> DataFrame:
         F.lit(None).cast("timestamp").alias("observed_at"),
         payload.alias("payload"),
     )
+
+
+# The per-file reader below travels to the executors by value, so workers need only the standard library
+# and pandas, not this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+STORE_COLUMNS = ["id", "project_id", "entity", "local_id", "payload_json", "created_at", "updated_at", "source",
+                 "captured_at", "metadata_json", "deleted_at"]
+STORE_SCHEMA = "db_file string, " + ", ".join(f"{c} string" for c in STORE_COLUMNS)
+
+
+def _read_store_batches(batches):
+    import sqlite3
+
+    import pandas as pd
+
+    for batch in batches:
+        frames = []
+        for path, content in zip(batch["path"], batch["content"]):
+            con = sqlite3.connect(":memory:")
+            try:
+                con.deserialize(bytes(content))
+                cols = ", ".join(f"CAST({c} AS TEXT) AS {c}" for c in STORE_COLUMNS)
+                frame = pd.read_sql_query(f"SELECT {cols} FROM records", con)
+            finally:
+                con.close()
+            frame.insert(0, "db_file", path)
+            frames.append(frame)
+        if frames:
+            yield pd.concat(frames, ignore_index=True)
+
+
+def read_change_stores(spark, path_glob: str) -> DataFrame:
+    """Rows of the ``records`` table of every SQLite store file matching ``path_glob``, soft-deleted rows included.
+
+    Each file is read by one task, in memory (no temporary files), and its rows are returned as text, like
+    the store rows table the import expects. Spark spreads the files over the cluster.
+    """
+    files = spark.read.format("binaryFile").load(path_glob).select("path", "content")
+    return files.mapInPandas(_read_store_batches, STORE_SCHEMA).select("id", "db_file", *STORE_COLUMNS[1:])
