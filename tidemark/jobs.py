@@ -9,6 +9,7 @@ session's checkpoint folder and return the written result.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -137,6 +138,13 @@ LOAD_TIME = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 DEFAULT_BATCH_ID = "batch-default"
 
 
+def concurrently(*actions) -> None:
+    """Run independent Spark actions from several driver threads, so their jobs share the cluster."""
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        for future in [pool.submit(a) for a in actions]:
+            future.result()
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and read it back, cutting its lineage."""
     path = work_dir(df.sparkSession, name)
@@ -184,11 +192,13 @@ def land_extracted_records(spark: SparkSession, root: str) -> DataFrame:
     run = work_dir(spark, "land_extracted_records")
     extracted = read_table(spark, root, "extracted_records")
     _, quarantined = L.split_envelope(extracted)
-    quarantined.write.mode("overwrite").parquet(f"{run}/quarantine")
     tagged = _tagged(spark, root)
     rows = L.to_raw_rows(tagged.where("inserted"), LOAD_TIME)
-    L.append_raw(rows, f"{run}/raw")
-    R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary")
+    concurrently(
+        lambda: quarantined.write.mode("overwrite").parquet(f"{run}/quarantine"),
+        lambda: L.append_raw(rows, f"{run}/raw"),
+        lambda: R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary"),
+    )
     landed = spark.read.parquet(f"{run}/raw")
     return landed.select(*L.RAW_COLUMNS)
 

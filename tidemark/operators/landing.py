@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json import is_object, parse, payload_hash
 from tidemark.functions.time import iso_utc_text
+from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.validation import validate as validate_payloads
 
 IDENTIFIER = r"^[a-z0-9_]+$"
@@ -113,10 +114,29 @@ def prepare(extracted: DataFrame, default_batch_id: str) -> DataFrame:
     return with_record_id(validate(ok))
 
 
+def landed_ids(prepared: DataFrame, raw: DataFrame) -> DataFrame:
+    """Ids of the batch that the raw table already holds.
+
+    An id determines its source and entity, so only the raw partitions of the batch's (source, entity)
+    pairs are read; and only raw ids matching a batch id leave the scan (a semi-join against the batch's
+    ids, broadcast when they fit). The raw table, which dwarfs any batch, is never shuffled whole.
+    """
+    ids = raw.select("id")
+    if "source" in raw.columns and "entity" in raw.columns:
+        pairs = prepared.select("source", "entity").distinct()
+        ids = raw.join(broadcast_if_small(pairs), ["source", "entity"], "left_semi").select("id")
+    batch_ids = prepared.select("id").distinct()
+    return ids.join(broadcast_if_small(batch_ids), "id", "left_semi").distinct()
+
+
 def choose_new(prepared: DataFrame, raw: DataFrame) -> DataFrame:
-    """``(id, input_seq)``: the first copy of each id of the batch that the raw table does not hold yet."""
+    """``(id, input_seq)``: the first copy of each id of the batch that the raw table does not hold yet.
+
+    The first copy is a grouped minimum (map-side combine, so a record repeated many times in one batch
+    is reduced before the shuffle).
+    """
     first = prepared.groupBy("id").agg(F.min("input_seq").alias("input_seq"))
-    return first.join(raw.select("id"), "id", "left_anti")
+    return first.join(landed_ids(prepared, raw), "id", "left_anti")
 
 
 def tag_inserted(prepared: DataFrame, raw: DataFrame) -> DataFrame:
