@@ -525,7 +525,8 @@ def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
     mart_root = f"{run}/mart_ohlc_candles"
     query = refresh_stream.start_refresh_stream(
         spark, single_file_glob(f"{root}/raw_records.parquet"), raw_loader=lambda: raw_records(spark, root), mart_root=mart_root,
-        checkpoint=f"{run}/checkpoint", raw_schema=RAW_SCHEMA)
+        checkpoint=f"{run}/checkpoint", raw_schema=RAW_SCHEMA, builders_loader=lambda: _builders(spark, root),
+        models_root=f"{run}/models")
     query.awaitTermination()
     latest = refresh_stream.latest_version(spark, mart_root)
     return spark.read.parquet(latest)

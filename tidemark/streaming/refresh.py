@@ -23,6 +23,7 @@ from tidemark.operators import quality as Q
 from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.rollup import ohlc_daily_rollup
 from tidemark.plans import staging as S
+from tidemark.plans.refresh import MARTS_BY_ENTITY, refresh
 from tidemark.streaming.paths import child_names, committed
 
 CANDLE_ENTITY = ("coingecko", "coins_ohlc")
@@ -73,9 +74,35 @@ def rebuild_days(raw: DataFrame, days: DataFrame) -> DataFrame:
     return ohlc_daily_rollup(picked)
 
 
-def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_root: str) -> None:
-    """Rebuild the daily candle groups this micro-batch touches and publish a new mart version."""
+def entities_with_valid_rows(batch: DataFrame) -> list[tuple[str, str]]:
+    """(source, entity) pairs that gained valid rows in a micro-batch (at most one row per entity)."""
+    rows = batch.where("is_valid").select("source", "entity").distinct().collect()
+    return [(r["source"], r["entity"]) for r in rows]
+
+
+def models_to_rebuild(entities: list[tuple[str, str]]) -> list[str]:
+    """Models fed by the given entities, except the daily candle mart (rebuilt incrementally)."""
+    names: list[str] = []
+    for pair in entities:
+        for name in MARTS_BY_ENTITY.get(pair, ()):
+            if name != "mart_ohlc_candles" and name not in names:
+                names.append(name)
+    return names
+
+
+def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_root: str,
+                        builders_loader=None, models_root: str | None = None) -> None:
+    """Rebuild what this micro-batch's valid rows feed and publish new versions with their check reports.
+
+    The daily candle groups the batch touches are rebuilt incrementally under ``mart_root``; when
+    ``builders_loader`` and ``models_root`` are given, the other models fed by the batch's entities are
+    rebuilt in full under ``models_root/version=<batch id>`` with their check report beside them.
+    """
     spark = batch.sparkSession
+    if builders_loader is not None and models_root is not None:
+        names = models_to_rebuild(entities_with_valid_rows(batch))
+        if names:
+            refresh(builders_loader(), f"{models_root}/version={epoch_id}", only=names)
     days = affected_days(batch)
     days_path = f"{mart_root}/_affected/epoch={epoch_id}"
     days.write.mode("overwrite").parquet(days_path)
@@ -100,7 +127,8 @@ def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_roo
 
 def start_refresh_stream(spark: SparkSession, raw_source: str, *, raw_loader, mart_root: str, checkpoint: str,
                          raw_schema: str, max_files_per_trigger: int | None = None,
-                         available_now: bool = True) -> StreamingQuery:
+                         available_now: bool = True, builders_loader=None,
+                         models_root: str | None = None) -> StreamingQuery:
     """Start the refresh stream over the raw table files at ``raw_source``.
 
     ``raw_loader`` returns the raw table as landed so far (a DataFrame read fresh for each rebuild).
@@ -111,7 +139,8 @@ def start_refresh_stream(spark: SparkSession, raw_source: str, *, raw_loader, ma
     stream = reader.parquet(raw_source)
 
     def run(batch: DataFrame, epoch_id: int) -> None:
-        refresh_micro_batch(batch, epoch_id, raw_loader=raw_loader, mart_root=mart_root)
+        refresh_micro_batch(batch, epoch_id, raw_loader=raw_loader, mart_root=mart_root,
+                            builders_loader=builders_loader, models_root=models_root)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
