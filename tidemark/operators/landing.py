@@ -167,9 +167,15 @@ def with_extracted_date(df: DataFrame) -> DataFrame:
 
 
 def append_raw(rows: DataFrame, target: str) -> None:
-    """Append rows to a raw table laid out by source, entity and UTC extraction date."""
+    """Append rows to a raw table laid out by source, entity and UTC extraction date.
+
+    The ``rebalance`` hint clusters rows by partition folder so each folder gets few files, and lets
+    adaptive execution split a hot folder (one busy market on one day) over several writers and merge
+    small ones, instead of one task writing the hot folder alone.
+    """
+    keys = ["source", "entity", "extracted_date"]
     (with_extracted_date(rows)
-     .repartition("source", "entity", "extracted_date")
+     .hint("rebalance", *keys)
      .write.mode("append")
      .partitionBy("source", "entity", "extracted_date")
      .parquet(target))

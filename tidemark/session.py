@@ -16,10 +16,14 @@ from pyspark.sql import SparkSession
 _OWN_DIR_KEY = "tidemark.own.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidemark") -> SparkSession:
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "tidemark",
+                  extra_conf: dict[str, str] | None = None) -> SparkSession:
     """A session configured the way the library expects (UTC, AQE on, UI off)."""
+    builder = SparkSession.builder
+    for key, value in (extra_conf or {}).items():
+        builder = builder.config(key, value)
     spark = (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
