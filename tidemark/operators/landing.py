@@ -32,6 +32,9 @@ MAX_IDENTIFIER = 64
 MAX_SOURCE_RECORD_ID = 512
 MAX_BATCH_ID = 128
 
+# Column holding the payload parsed once into a variant while a batch is prepared.
+PARSED = "_pv"
+
 RAW_COLUMNS = [
     "id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "loaded_at", "batch_id",
     "schema_name", "schema_version", "is_valid", "validation_errors", "payload",
@@ -49,7 +52,7 @@ def envelope_breaches(df: DataFrame) -> Column:
     checks = [
         ("source", ~_identifier_ok(F.col("source"))),
         ("entity", ~_identifier_ok(F.col("entity"))),
-        ("payload", ~is_object(parse(F.col("payload")))),
+        ("payload", ~is_object(F.col(PARSED) if PARSED in df.columns else parse(F.col("payload")))),
         ("extracted_at", F.col("extracted_at").isNull()),
         ("source_record_id", F.coalesce(F.char_length(sid) > MAX_SOURCE_RECORD_ID, F.lit(False))),
         ("batch_id", F.coalesce((bid == "") | (F.char_length(bid) > MAX_BATCH_ID), F.lit(False))),
@@ -108,8 +111,12 @@ def validate(df: DataFrame) -> DataFrame:
 
 
 def prepare(extracted: DataFrame, default_batch_id: str) -> DataFrame:
-    """Records that pass the envelope check, with batch id, validation state, payload hash and id."""
-    ok, _ = split_envelope(extracted)
+    """Records that pass the envelope check, with batch id, validation state, payload hash and id.
+
+    The payload is parsed into a variant once; the envelope check and the validation both read it.
+    """
+    parsed = extracted.withColumn(PARSED, parse(F.col("payload")))
+    ok, _ = split_envelope(parsed)
     ok = ok.withColumn("batch_id", F.coalesce(F.col("batch_id"), F.lit(default_batch_id)))
     return with_record_id(validate(ok))
 
