@@ -1,6 +1,6 @@
 -- Daily candles from the staged 4-hour candles: one per coin, currency and UTC day of the close time.
 WITH c AS (
-  SELECT *, date_trunc('day', observed_at) AS day
+  SELECT *, timezone('UTC', date_trunc('day', timezone('UTC', observed_at))) AS day
   FROM ({stage_coin_ohlc}) s WHERE days = 30 AND "interval" = '4h'
 ), firsts AS (
   SELECT coin_id, vs_currency, day, open FROM c
