@@ -74,12 +74,10 @@ class Expression:
 # --- offending rows ---------------------------------------------------------------------------------
 
 def check_not_null(df: DataFrame, columns: Sequence[str], row_id: str) -> DataFrame:
-    """One row per (row id, column) where that column is null."""
-    parts = [
-        df.where(F.col(c).isNull()).select(F.col(row_id).alias(row_id), F.lit(c).alias("column"))
-        for c in columns
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    """One row per (row id, column) where that column is null, in a single pass over ``df``."""
+    any_null = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in columns])
+    nulls = F.filter(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in columns]), lambda x: x.isNotNull())
+    return df.where(any_null).select(F.col(row_id).alias(row_id), F.explode(nulls).alias("column"))
 
 
 def check_unique(df: DataFrame, column: str) -> DataFrame:
