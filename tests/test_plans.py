@@ -32,3 +32,16 @@ def test_dedup_is_a_partial_aggregate_not_a_window(spark, sf0001):
 def test_rollup_adds_one_shuffle_on_its_group(spark, sf0001):
     plan = _plan(M.daily_candles(raw_records(spark, sf0001)))
     assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_partitions_sized_from_the_input(spark, sf0001):
+    from tidemark.session import input_bytes, size_partitions
+
+    size = input_bytes(spark, f"{sf0001}/raw_records.parquet")
+    assert size > 0
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        n = size_partitions(spark, f"{sf0001}/raw_records.parquet", target_bytes=size // 3)
+        assert n >= spark.sparkContext.defaultParallelism
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)

@@ -68,3 +68,40 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder under the checkpoint root for one run of one job."""
     return f"{checkpoint_root(spark)}/tidemark/{name}/{uuid.uuid4().hex}"
+
+
+# Target bytes per task for scans and shuffles on a cluster.
+TARGET_PARTITION_BYTES = 256 * 1024 * 1024
+
+
+def input_bytes(spark: SparkSession, *paths: str) -> int:
+    """Total size of the files under ``paths`` (any Hadoop-compatible store)."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    total = 0
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if fs.exists(p):
+            total += int(fs.getContentSummary(p).getLength())
+    return total
+
+
+def size_partitions(spark: SparkSession, *paths: str, target_bytes: int = TARGET_PARTITION_BYTES) -> int:
+    """Size scans and shuffles from the input: about ``target_bytes`` per task, at least one task per core.
+
+    Sets ``spark.sql.files.maxPartitionBytes`` and the adaptive advisory size to the target and
+    ``spark.sql.shuffle.partitions`` to input size / target (adaptive execution still merges small
+    partitions and splits skewed ones at run time). Returns the shuffle partition count. Call it once per
+    session before running jobs over large tables; settings given explicitly to the session win.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    count = max(cores, -(-input_bytes(spark, *paths) // target_bytes))
+    explicit = spark.sparkContext.getConf()
+    if not explicit.contains("spark.sql.shuffle.partitions"):
+        spark.conf.set("spark.sql.shuffle.partitions", str(count))
+    if not explicit.contains("spark.sql.files.maxPartitionBytes"):
+        spark.conf.set("spark.sql.files.maxPartitionBytes", str(target_bytes))
+    if not explicit.contains("spark.sql.adaptive.advisoryPartitionSizeInBytes"):
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", str(target_bytes))
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
