@@ -243,11 +243,15 @@ def stage_macro_series(raw: DataFrame) -> DataFrame:
     """Long-form macro observations; the value sits under the key named by the series id."""
     base = _parsed(raw, "csv_import", "fred_series")
     series_id = J.typed(_V(), "$._meta.identity.series_id", "string")
-    cells = F.from_json(F.col("raw_payload"), "map<string,string>")
+    # the value sits under the key the series id names: read it from the parsed payload with a computed path;
+    # a key holding quote or backslash characters is looked up in a text map instead
+    by_path = F.try_variant_get(_V(), F.concat(F.lit('$["'), series_id, F.lit('"]')), "string")
+    by_map = F.try_element_at(F.from_json(F.col("raw_payload"), "map<string,string>"), series_id)
+    value_text = F.when(series_id.rlike(r'["\\]'), by_map).otherwise(by_path)
     df = base.select(
         series_id.alias("series_id"),
         J.typed(_V(), "observation_date", "string").alias("_date_text"),
-        J.blank_to_null(F.try_element_at(cells, series_id)).try_cast(PRICE).alias("value"),
+        J.blank_to_null(value_text).try_cast(PRICE).alias("value"),
         *_lineage(),
     )
     df = latest_per_grain(df, ["series_id", "_date_text"], NEWEST_FIRST)
