@@ -158,8 +158,8 @@ def envelope_check(spark: SparkSession, root: str) -> DataFrame:
 
 def payload_validate(spark: SparkSession, root: str) -> DataFrame:
     """Validity and error list of every extracted record whose payload is a JSON object."""
-    ex = read_table(spark, root, "extracted_records")
-    objects = ex.where(is_object(parse(F.col("payload"))))
+    ex = read_table(spark, root, "extracted_records").withColumn(L.PARSED, parse(F.col("payload")))
+    objects = ex.where(is_object(F.col(L.PARSED)))
     return L.validate(objects).select(
         "input_seq", "source", "entity", "schema_name", "schema_version", "is_valid", "validation_errors"
     )
