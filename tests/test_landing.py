@@ -102,3 +102,19 @@ def test_validation_error_report_lists_each_error(spark):
     got = R.validation_error_report(raw_df(spark, rows)).orderBy(F.col("record_id")).collect()
     assert len(got) == 2
     assert {r["error_index"] for r in got} == {0, None}
+
+
+def test_validation_agrees_with_landed_rows_for_recaptures(spark, sf001):
+    """A re-capture has the same content address as its landed row, so it must get the same validity."""
+    from tidemark.sources.tables import raw_records, read_table
+
+    prepared = L.prepare(read_table(spark, sf001, "extracted_records"), "d").select(
+        "id", "is_valid", F.to_json("validation_errors").alias("errors"), "schema_name")
+    landed = raw_records(spark, sf001).select(
+        "id", F.col("is_valid").alias("landed_valid"), F.to_json("validation_errors").alias("landed_errors"),
+        F.col("schema_name").alias("landed_schema"))
+    both = prepared.join(landed, "id")
+    assert both.count() > 100
+    differ = both.where((F.col("is_valid") != F.col("landed_valid")) | (F.col("errors") != F.col("landed_errors"))
+                        | ~F.col("schema_name").eqNullSafe(F.col("landed_schema")))
+    assert differ.count() == 0

@@ -374,8 +374,8 @@ def import_csv_files(spark: SparkSession, root: str) -> DataFrame:
     run = work_dir(spark, "import_csv_files")
     csv.csv_header_check(_csv(spark, root)).write.mode("overwrite").parquet(f"{run}/rejected_files")
     extracted = csv.csv_extracted_records(_csv(spark, root), LOAD_TIME, BACKFILL_START, BACKFILL_END)
-    prepared = L.prepare(extracted, DEFAULT_BATCH_ID)
-    prepared = L.add_record_errors(prepared, "row_errors", path="_meta", error_type="value_error")
+    # the row checks are part of the CSV payload schema, so validation flags the same records
+    prepared = L.prepare(extracted.drop("row_errors"), DEFAULT_BATCH_ID)
     tagged = materialize(L.tag_inserted(prepared, raw_records(spark, root)), "csv_tagged")
     L.append_raw(L.to_raw_rows(tagged.where("inserted"), LOAD_TIME), f"{run}/raw")
     R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary")
