@@ -195,11 +195,3 @@ def route_by_entity(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("is_valid")).alias("valid_rows"),
     )
 
-
-def add_record_errors(prepared: DataFrame, codes_column: str, path: str, error_type: str) -> DataFrame:
-    """Append extractor-level error codes (an array column) to the validation errors; flagged records turn invalid."""
-    extra = F.transform(F.col(codes_column), lambda c: F.struct(
-        F.lit(path).alias("path"), c.alias("message"), F.lit(error_type).alias("type")))
-    errors = F.concat(F.col("validation_errors"), extra)
-    return prepared.withColumn("validation_errors", errors).withColumn(
-        "is_valid", F.size("validation_errors") == 0).drop(codes_column)
