@@ -6,6 +6,7 @@ import pandas as pd
 
 from builders import candle, raw_df, raw_row, t
 from tidemark import jobs
+from tidemark.operators import analytics as A
 from tidemark.operators import quality as Q
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
@@ -136,3 +137,14 @@ def test_data_check_report_covers_every_declared_check(spark, sf001):
     assert failures[("stage_daily_prices", "unique_grain:symbol,trading_date")] > 0
     assert failures[("mart_provider_mappings", "unique_grain:provider_source,provider_asset_id")] > 0
     assert len(pairs) == len(report)
+
+
+def test_bounded_top_k_flags_truncation(spark):
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(i, Decimal(i) / 4) for i in range(12)], "n int, d decimal(10,2)")
+    got = A.bounded_top_k(df, [F.col("n").desc()], k=5).orderBy("rank").collect()
+    assert [r["n"] for r in got] == [11, 10, 9, 8, 7] and all(r["truncated"] for r in got)
+    whole = A.bounded_top_k(df, [F.col("n").desc()], k=12).collect()
+    assert len(whole) == 12 and not any(r["truncated"] for r in whole)
+    assert A.as_text(df).where("n = 2").collect()[0]["d"] == "0.5"
