@@ -90,9 +90,12 @@ def ohlc_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ohlcv_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily OHLCV mart, written in full; its grain, not-null and midnight checks run after the build."""
-    built = M.publish(M.ohlcv_daily(raw_records(spark, root)), work_dir(spark, "mart_ohlcv_daily"))
-    Q.run_checks(built, Q.OHLCV_DAILY_CHECKS, model="mart_ohlcv_daily")
+    """Daily OHLCV mart, written in full; its grain, not-null and midnight checks run after the build and their
+    report is written beside it."""
+    path = work_dir(spark, "mart_ohlcv_daily")
+    built = M.publish(M.ohlcv_daily(raw_records(spark, root)), f"{path}/mart")
+    Q.check_report(built, Q.OHLCV_DAILY_CHECKS, model="mart_ohlcv_daily").write.mode("overwrite").parquet(
+        f"{path}/check_report")
     return built
 
 
