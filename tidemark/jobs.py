@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,7 +188,18 @@ def idempotent_append(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _tagged(spark: SparkSession, root: str) -> DataFrame:
-    return materialize(L.tag_inserted(_prepared(spark, root), raw_records(spark, root)), "tagged")
+    """The prepared batch tagged with ``inserted``, written once.
+
+    The prepared batch is read three times while tagging (first copy per id, the id lookup, the join back),
+    so it is kept with ``persist`` (memory and disk; a lost executor recomputes its part) instead of being
+    written; only the tagged batch, which the append and the run summary both read, is written.
+    """
+    prepared = L.prepare(read_table(spark, root, "extracted_records"), DEFAULT_BATCH_ID).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        return materialize(L.tag_inserted(prepared, raw_records(spark, root)), "tagged")
+    finally:
+        prepared.unpersist()
 
 
 def land_extracted_records(spark: SparkSession, root: str) -> DataFrame:
