@@ -118,3 +118,13 @@ def test_validation_agrees_with_landed_rows_for_recaptures(spark, sf001):
     differ = both.where((F.col("is_valid") != F.col("landed_valid")) | (F.col("errors") != F.col("landed_errors"))
                         | ~F.col("schema_name").eqNullSafe(F.col("landed_schema")))
     assert differ.count() == 0
+
+
+def test_strict_runs_refuse_a_conflicting_batch_id(spark):
+    import pytest
+
+    ex = extracted_df(spark, ROWS)
+    assert [r["input_seq"] for r in L.batch_id_conflicts(ex, "own-batch").collect()] == [10, 11]
+    with pytest.raises(L.BatchIdConflict):
+        L.require_single_batch(ex, "run-7")
+    L.require_single_batch(ex.where("input_seq < 10"), "own-batch")

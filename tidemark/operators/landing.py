@@ -195,3 +195,21 @@ def route_by_entity(raw: DataFrame) -> DataFrame:
         F.count_if(F.col("is_valid")).alias("valid_rows"),
     )
 
+
+
+class BatchIdConflict(ValueError):
+    """Records of a run carry a batch id other than the run's own."""
+
+
+def batch_id_conflicts(extracted: DataFrame, batch_id: str) -> DataFrame:
+    """Records whose own batch id is set and differs from the run's ``batch_id``."""
+    own = F.col("batch_id")
+    return extracted.where(own.isNotNull() & (own != F.lit(batch_id))).select("input_seq", "batch_id")
+
+
+def require_single_batch(extracted: DataFrame, batch_id: str) -> None:
+    """Strict runs: raise when any record names another batch (reads at most one offending row)."""
+    hit = batch_id_conflicts(extracted, batch_id).limit(1).collect()
+    if hit:
+        raise BatchIdConflict(f"record {hit[0]['input_seq']} has batch id {hit[0]['batch_id']!r}, "
+                              f"the run's is {batch_id!r}")
