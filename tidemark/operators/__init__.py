@@ -1,0 +1 @@
+"""DataFrame operators: validation, landing, newest-row selection, rollup, summaries, checks, analytics."""

@@ -1,0 +1 @@
+"""Model plans: staging models, marts and the refresh that publishes and checks them."""

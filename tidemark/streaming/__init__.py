@@ -1,0 +1 @@
+"""Structured Streaming jobs: landing as records arrive and refreshing the marts they feed."""
