@@ -10,7 +10,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.llm import byte_bpe
+from tidemark.llm import byte_bpe, packing
+from tidemark.llm import exact_duplicates as exact
 from tidemark.llm import token_counts as counting
 from tidemark.sources.tables import read_table
 
@@ -30,3 +31,14 @@ def token_counts(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded with the byte-level vocabulary and decoded again, as digests."""
     return byte_bpe.round_trip(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into sequences of the context's size."""
+    return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"),
+                                  CONTEXT_TOKENS)
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the row that stays for its text."""
+    return exact.exact_duplicates(read_table(spark, folder, "documents"))
