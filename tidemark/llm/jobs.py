@@ -9,10 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, packing
+from tidemark.llm import byte_bpe, language, licenses, packing, quality_rules, text_quality
 from tidemark.llm import exact_duplicates as exact
 from tidemark.llm import token_counts as counting
+from tidemark.llm.samples import fold
 from tidemark.sources.tables import read_table
 
 CONTEXT_TOKENS = 2048
@@ -42,3 +44,31 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the row that stays for its text."""
     return exact.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def license_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence phrases and notices in every document."""
+    return licenses.scan(read_table(spark, folder, "documents"))
+
+
+def rated_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts and the verdict of the voting rules for every document."""
+    return quality_rules.rate(read_table(spark, folder, "documents"))
+
+
+def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document; two of three folds are for learning, the third is held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = fold(3) == 1
+    model = language.fit(docs.where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), language.predictor(model)(F.col("text")).alias("found"))
+            .select("doc_id", "held_out", "found.*"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality for every document; one fold of five is held out from learning."""
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    held_out = fold(5) == 0
+    model = text_quality.fit(text_quality.labelled(docs, labels).where(~held_out))
+    return (docs.select("doc_id", held_out.alias("held_out"), text_quality.scorer(model)(F.col("text"))["score"].alias("score"))
+            .withColumn("predicted", (F.col("score") >= text_quality.GOOD_FROM).cast("int")))
