@@ -7,11 +7,12 @@ variable TOKENIZER_DIR names, on every machine.
 from __future__ import annotations
 
 import os
+import zlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, language, licenses, packing, quality_rules, text_quality
+from tidemark.llm import byte_bpe, language, language_model, licenses, packing, quality_rules, text_quality
 from tidemark.llm import exact_duplicates as exact
 from tidemark.llm import token_counts as counting
 from tidemark.llm.samples import fold
@@ -72,3 +73,13 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = text_quality.fit(text_quality.labelled(docs, labels).where(~held_out))
     return (docs.select("doc_id", held_out.alias("held_out"), text_quality.scorer(model)(F.col("text"))["score"].alias("score"))
             .withColumn("predicted", (F.col("score") >= text_quality.GOOD_FROM).cast("int")))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document; one fold of five is held out from training."""
+    def in_training(doc_id: int | None) -> bool:
+        return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 != 1
+
+    scores = language_model.score_texts(read_table(spark, folder, "documents"), in_training)
+    return scores.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
