@@ -73,16 +73,22 @@ def merged_runs(digests: DataFrame, partitions: int, slices: int) -> DataFrame:
     return runs.select("text_sha256", "keep_id", "group_size")
 
 
-def exact_duplicates(docs: DataFrame, *columns: str) -> DataFrame:
-    """Every document with the id of the row that stays for its text, and whether it is that row.
+def _kept_ids(docs: DataFrame) -> DataFrame:
+    slices = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    digests = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"))
+    return merged_runs(digests, docs.rdd.getNumPartitions(), slices)
 
-    Further ``columns`` of ``docs`` are carried along. Rows that repeat the id that stays are all kept here; see
-    ``without_duplicates`` for a table in which one row stays.
-    """
-    digests = docs.select("doc_id", *columns, text_digest(F.col("text")).alias("text_sha256"))
-    spark = docs.sparkSession
-    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    kept = merged_runs(digests.select("doc_id", "text_sha256"), docs.rdd.getNumPartitions(), slices)
-    return (digests.join(kept, "text_sha256")
-            .select("doc_id", *columns, "keep_id", "group_size",
-                    F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+
+def exact_duplicates(docs: DataFrame) -> DataFrame:
+    """Every document with the id of the row that stays for its text, and whether it is that row."""
+    digests = docs.select("doc_id", text_digest(F.col("text")).alias("text_sha256"))
+    return (digests.join(_kept_ids(docs), "text_sha256")
+            .select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"),
+                    "text_sha256"))
+
+
+def without_exact_duplicates(docs: DataFrame) -> DataFrame:
+    """The documents with all their columns, one row for each text."""
+    rows = docs.select(F.struct("*").alias("doc"), text_digest(F.col("text")).alias("text_sha256"))
+    return (rows.join(_kept_ids(docs), "text_sha256").where(F.col("doc.doc_id").eqNullSafe(F.col("keep_id")))
+            .dropDuplicates(["text_sha256"]).select("doc.*"))

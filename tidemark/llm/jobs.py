@@ -12,7 +12,7 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, language, language_model, licenses, packing, quality_rules, text_quality
+from tidemark.llm import byte_bpe, language, language_model, licenses, near_duplicates, packing, quality_rules, text_quality
 from tidemark.llm import exact_duplicates as exact
 from tidemark.llm import token_counts as counting
 from tidemark.llm.samples import fold
@@ -83,3 +83,8 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     scores = language_model.score_texts(read_table(spark, folder, "documents"), in_training)
     return scores.select("doc_id", (fold(5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates that it belongs to."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
