@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm.texts import LOWER_ASCII
-from tidemark.llm.word_blocks import SCHEMA, unpack_numbers, word_blocks
+from tidemark.llm.word_blocks import SCHEMA, unpack_numbers, unpack_words, word_blocks
 from tidemark.session import work_dir
 
 END = b""
@@ -99,11 +99,12 @@ def _count_words(in_training: Callable[[int | None], bool]):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                n = len(row["words"])
+                words = unpack_words(row["words"])
+                n = len(words)
                 times = np.bincount(_training_tokens(row, in_training), minlength=n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * n), pa.array(np.arange(n, dtype=np.int32)),
-                     pa.array(row["words"], pa.binary()), pa.array(times)], names=["block", "number", "word", "times"])
+                    [pa.array([row["block"]] * n, pa.int64()), pa.array(np.arange(n, dtype=np.int32)),
+                     pa.array(words, pa.binary()), pa.array(times)], names=["block", "number", "word", "times"])
 
     return count
 
@@ -115,7 +116,7 @@ def _count_ngrams(in_training, words: dict[bytes, int], known: np.ndarray, order
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                number = np.array([words.get(w, -1) for w in row["words"]], np.int64)
+                number = np.array([words.get(w, -1) for w in unpack_words(row["words"])], np.int64)
                 tokens = number[_training_tokens(row, in_training)]
                 end = words.get(END, -2)
                 keys = tokens[:max(len(tokens) - order + 1, 0)]
@@ -141,7 +142,7 @@ def _score(model: Backoff, total: int, distinct: int):
         single = np.log10((times + 0.5) / (total + 0.5 * (distinct + 1)))
         out = []
         for row in block.to_pylist():
-            number = np.array([model.words.get(w, -1) for w in row["words"]], np.int64)
+            number = np.array([model.words.get(w, -1) for w in unpack_words(row["words"])], np.int64)
             at, start = unpack_numbers(row["numbers"]), 0
             for doc_id, length in zip(row["doc_ids"], row["lengths"]):
                 own = at[start:start + length]
@@ -169,10 +170,10 @@ def score_texts(docs: DataFrame, in_training: Callable[[int | None], bool]) -> D
 
     by_word = Window.partitionBy("word")
     first = F.row_number().over(by_word.orderBy("block")) == 1
-    (blocks.mapInArrow(_count_words(in_training), "block string, number int, word binary, times long")
+    (blocks.mapInArrow(_count_words(in_training), "block long, number int, word binary, times long")
      .select("block", "number", F.sum("times").over(by_word).alias("total"), F.when(first, F.col("word")).alias("word"))
      .write.parquet(f"{path}/counts"))
-    counts = spark.read.schema("block string, number int, total long, word binary").parquet(f"{path}/counts")
+    counts = spark.read.schema("block long, number int, total long, word binary").parquet(f"{path}/counts")
     vocabulary = counts.where(F.col("word").isNotNull() & (F.col("total") > 0)).select("word", "total")
     sums = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
     total, distinct = sums["tokens"], sums["distinct"]

@@ -25,6 +25,7 @@ set, or none.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,7 @@ SEGMENT = 256
 BITS = 512
 CELL = 20_000
 LEAF = 32
+SMALL_ROWS = 1_000_000  # of at most three numbers each
 COUNTERS = 1 << 20
 SLICES = 256
 
@@ -163,6 +165,12 @@ class Groups:
         return roots
 
 
+def _may_be_similar(bitmap_a, spare_a, size_a, bitmap_b, spare_b, size_b) -> np.ndarray:
+    """Whether the greatest overlap that sizes and bitmaps allow is enough; ``spare`` elements share a set's bits."""
+    shared = np.bitwise_count(bitmap_a & bitmap_b).sum(axis=1) + np.minimum(spare_a, spare_b)
+    return np.minimum(np.minimum(shared, size_a), size_b) >= least_overlap(size_a + size_b)
+
+
 def tree_join(sizes: np.ndarray, bitmaps: np.ndarray, similar: Callable[[int, int], bool] | None) -> list[tuple[int, int]]:
     """Links that connect all similar pairs of sets, given their sizes and shingle bitmaps (rows of 64-bit words).
 
@@ -198,9 +206,7 @@ def tree_join(sizes: np.ndarray, bitmaps: np.ndarray, similar: Callable[[int, in
         for i in a:
             others = b[b > i]
             others = others[groups.roots(others) != groups.find(i)]
-            shared = np.bitwise_count(bitmaps[others] & bitmaps[i]).sum(axis=1) + np.minimum(spare[others], spare[i])
-            shared = np.minimum(np.minimum(shared, sizes[others]), sizes[i])
-            for j in others[shared >= least_overlap(sizes[others] + sizes[i])]:
+            for j in others[_may_be_similar(bitmaps[others], spare[others], sizes[others], bitmaps[i], spare[i], sizes[i])]:
                 mine, its = groups.find(i), groups.find(j)
                 if mine != its and (similar is None or similar(order[i], order[j])):
                     groups.parent[max(mine, its)] = min(mine, its)
@@ -252,17 +258,45 @@ def _links(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Key, cell, document, size and bitmap of sorted rows, in parts that divide no group."""
+    rest = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = [batch.column(c).to_numpy() for c in ("key", "cell", "doc_id", "size")]
+        bitmaps = np.frombuffer(b"".join(batch.column("bitmap").to_pylist()), np.uint64)
+        rows.append(bitmaps.reshape(batch.num_rows, -1))
+        if rest is not None:
+            rows = [np.concatenate(parts) for parts in zip(rest, rows)]
+        others = np.flatnonzero((rows[0] != rows[0][-1]) | (rows[1] != rows[1][-1]))
+        cut = others[-1] + 1 if len(others) else 0
+        rest = [column[cut:] for column in rows]
+        if cut:
+            yield [column[:cut] for column in rows]
+    if rest is not None:
+        yield rest
+
+
 def _join_at_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Possible links among the segments that share a key."""
-    found: set[tuple[int, int]] = set()
-    for group in _groups(batches, ["key", "cell"]):
-        ids = group.column("doc_id").to_numpy()
-        bitmaps = np.frombuffer(b"".join(group.column("bitmap").to_pylist()), np.uint64).reshape(len(ids), -1)
-        found.update((int(ids[i]), int(ids[j])) for i, j in tree_join(group.column("size").to_numpy(), bitmaps, None))
-        if len(found) > 100_000:
-            yield _links(list(found))
-            found = set()
-    yield _links(list(found))
+    """Possible links among the segments that share a key. Groups no larger than a leaf are compared side by side."""
+    for keys, cells, ids, sizes, bitmaps in _whole_groups(batches):
+        starts = np.flatnonzero(np.concatenate([[True], (keys[1:] != keys[:-1]) | (cells[1:] != cells[:-1])]))
+        counts = np.diff(np.concatenate([starts, [len(keys)]]))
+        spare = sizes - np.bitwise_count(bitmaps).sum(axis=1)
+        links = []
+        for count in np.unique(counts[(counts > 1) & (counts <= LEAF)]):
+            group = starts[counts == count]
+            for i, j in combinations(range(count), 2):
+                a, b = group + i, group + j
+                good = _may_be_similar(bitmaps[a], spare[a], sizes[a], bitmaps[b], spare[b], sizes[b])
+                links.append(np.stack([a[good], b[good]]))
+        for start, count in zip(starts[counts > LEAF], counts[counts > LEAF]):
+            own = slice(start, start + count)
+            links.append(np.array(tree_join(sizes[own], bitmaps[own], None), np.int64).reshape(-1, 2).T + start)
+        if links:
+            pairs = np.unique(ids[np.concatenate(links, axis=1)], axis=1)
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
 def _join_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -284,14 +318,23 @@ def _join_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         yield _links([(int(ids[i]), int(ids[j])) for i, j in links])
 
 
-def _in_cells(rows: DataFrame, key: str) -> DataFrame:
-    """Adds ``cell``: 0 for all rows of a group of up to ``CELL``; a larger one has a cell per pair of its parts."""
-    parts = F.ceil(F.count("*").over(Window.partitionBy(key)) / CELL).cast("int")
+def _in_cells(rows: DataFrame) -> DataFrame:
+    """Adds ``cell`` to rows that know the size ``n`` of their group.
+
+    It is 0 for all rows of a group of up to ``CELL``. A larger one has a cell for each pair of its parts, and a row
+    goes to the cells of its part.
+    """
+    parts = F.ceil(F.col("n") / CELL).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     return (rows.withColumn("parts", parts).withColumn("part", part).withColumn("other", other)
             .withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-            .drop("parts", "part", "other"))
+            .drop("parts", "part", "other", "n"))
+
+
+def _small_or_shuffled(side: DataFrame) -> DataFrame:
+    """The stored narrow side of a join, to be sent to all tasks if it has at most ``SMALL_ROWS`` rows."""
+    return F.broadcast(side) if side.count() <= SMALL_ROWS else side
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -302,17 +345,18 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     signed = spark.read.schema(SIGNATURES).parquet(path)
 
     sets = signed.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("first_id"))
-    distinct = (signed.join(sets, "set_id").where("doc_id = first_id").dropDuplicates(["set_id"])
-                .select("doc_id", "keys", "segments", "sizes", "bitmaps"))
+    copies = signed.join(sets, "set_id").where("doc_id <> first_id").select("doc_id").checkpoint()
+    distinct = signed.where("doc_id is not null").join(_small_or_shuffled(copies), "doc_id", "left_anti")
     at_keys = distinct.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("segments").alias("segment"))))
-    meeting = (at_keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").drop("n"))
+    meeting = _in_cells(at_keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"))
     by_segment = distinct.select("doc_id", F.posexplode(F.arrays_zip("sizes", "bitmaps")).alias("segment", "s")).select(
         "doc_id", "segment", F.col("s.sizes").alias("size"), F.col("s.bitmaps").alias("bitmap"))
-    possible = (_in_cells(meeting.join(by_segment, ["doc_id", "segment"]), "key")
+    possible = (meeting.join(by_segment, ["doc_id", "segment"])
                 .repartition("key", "cell").sortWithinPartitions("key", "cell")
                 .mapInArrow(_join_at_keys, "a long, b long"))
-    groups = components(possible).withColumnRenamed("id", "doc_id")
-    links = (_in_cells(groups.join(docs.select("doc_id", "text"), "doc_id"), "component")
+    groups = _in_cells(components(possible).select(
+        F.col("id").alias("doc_id"), "component", F.count("*").over(Window.partitionBy("component")).alias("n"))).checkpoint()
+    links = (docs.select("doc_id", "text").join(_small_or_shuffled(groups), "doc_id")
              .repartition("component", "cell").sortWithinPartitions("component", "cell")
              .mapInArrow(_join_in_groups, "a long, b long"))
     found = components(links).withColumnRenamed("id", "first_id")

@@ -1,8 +1,8 @@
 """Documents as blocks of word numbers, so that a job can treat each distinct word of a block once.
 
 A block holds some neighbouring documents. It lists its distinct words once, and keeps for every position of every
-document the number of the word that stands there. A corpus-wide job then moves one row per distinct word and block
-through a shuffle, not one per position. Blocks have a bounded number of words, but for a single document that is
+document the number of the word that stands there. A corpus-wide job then moves the distinct words of blocks through a
+shuffle, not the words of all positions. Blocks have a bounded number of words, but for a single document that is
 longer by itself.
 """
 
@@ -16,8 +16,9 @@ import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 
-SCHEMA = "block string, doc_ids array<long>, lengths array<int>, words array<binary>, numbers binary"
-BLOCK_WORDS = 3_000_000
+SCHEMA = "block long, doc_ids array<long>, lengths array<int>, words binary, numbers binary"
+BLOCK_WORDS = 2_000_000
+BETWEEN_WORDS = b"\xff"  # does not occur in UTF-8
 
 
 class _Numbers(dict):
@@ -39,6 +40,21 @@ def unpack_numbers(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<i4").ravel()
 
 
+def pack_words(words: list[bytes]) -> bytes:
+    return zstandard.ZstdCompressor(level=1).compress(b"".join(word + BETWEEN_WORDS for word in words))
+
+
+def unpack_words(packed: bytes) -> list[bytes]:
+    return zstandard.ZstdDecompressor().decompress(packed).split(BETWEEN_WORDS)[:-1]
+
+
+def texts_in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[tuple]:
+    """(doc_id, text) of every row, of which few at a time are Python objects."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield from zip(*(column.to_pylist() for column in batch.slice(start, rows).columns))
+
+
 def word_blocks(docs: DataFrame, split: Callable[[], Callable[[str], list]], block_words: int = BLOCK_WORDS) -> DataFrame:
     """Blocks of the documents' words. ``split`` makes, once per task, the function that splits a text.
 
@@ -50,24 +66,23 @@ def word_blocks(docs: DataFrame, split: Callable[[], Callable[[str], list]], blo
         ids, lengths, parts, numbers, held = [], [], [], _Numbers(), 0
 
         def row() -> pa.RecordBatch:
-            words = [w if isinstance(w, bytes) else w.encode() for w in numbers]
-            packed = pack_numbers(np.concatenate(parts) if parts else np.empty(0, np.int32))
-            key = xxhash.xxh3_128_hexdigest(repr(ids).encode() + packed)
+            words = pack_words([w if isinstance(w, bytes) else w.encode() for w in numbers])
+            packed = pack_numbers(np.concatenate(parts))
+            key = xxhash.xxh3_64_intdigest(repr(ids).encode() + packed) - (1 << 63)
             return pa.RecordBatch.from_arrays(
-                [pa.array([key]), pa.array([ids], pa.list_(pa.int64())), pa.array([lengths], pa.list_(pa.int32())),
-                 pa.array([words], pa.list_(pa.binary())), pa.array([packed], pa.binary())],
-                names=["block", "doc_ids", "lengths", "words", "numbers"])
-
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = words_of(text or "")
-                if held and held + len(words) > block_words:
-                    yield row()
-                    ids, lengths, parts, numbers, held = [], [], [], _Numbers(), 0
-                ids.append(doc_id)
-                lengths.append(len(words))
-                parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
-                held += len(words)
+                [pa.array([key], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
+                 pa.array([lengths], pa.list_(pa.int32())), pa.array([words], pa.binary()),
+                 pa.array([packed], pa.binary())], names=["block", "doc_ids", "lengths", "words", "numbers"])
+
+        for doc_id, text in texts_in_parts(batches):
+            words = words_of(text or "")
+            if held and held + len(words) > block_words:
+                yield row()
+                ids, lengths, parts, numbers, held = [], [], [], _Numbers(), 0
+            ids.append(doc_id)
+            lengths.append(len(words))
+            parts.append(np.fromiter(map(numbers.__getitem__, words), np.int32, len(words)))
+            held += len(words)
         if ids:
             yield row()
 
