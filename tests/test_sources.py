@@ -192,11 +192,11 @@ def test_csv_envelope_checks_and_window(spark):
 def test_change_records_cursor_slug_and_rejects(spark):
     # made-up change-store rows
     rows = [
-        ("r1", "/s/a.sqlite", "agent-pipe", "note", "L1", '{"t": 1}', "2026-01-01T00:00:00Z",
+        ("r1", "/s/a.sqlite", "green-house", "note", "L1", '{"t": 1}', "2026-01-01T00:00:00Z",
          "2026-01-01T01:00:00Z", None, None, None, None),
-        ("r2", "/s/a.sqlite", "agent-pipe", "note", "L2", '{"t": 2}', "2026-01-01T00:00:00Z",
+        ("r2", "/s/a.sqlite", "green-house", "note", "L2", '{"t": 2}', "2026-01-01T00:00:00Z",
          "2026-01-01 03:00:00", "tablet", None, "", "2026-01-01T03:00:00+00:00"),
-        ("r3", "/s/a.sqlite", "agent-pipe", "note", "L3", '{"t": ', "2026-01-01T00:00:00Z",
+        ("r3", "/s/a.sqlite", "green-house", "note", "L3", '{"t": ', "2026-01-01T00:00:00Z",
          "2026-01-01T04:00:00Z", None, None, None, None),
         ("r4", "/s/b.sqlite", "Agent Pipe", "task", "L4", '{"t": 4}', "2026-01-01T00:00:00Z",
          "2026-01-01T05:00:00+00:00", None, None, "[1,2]", None),
@@ -210,7 +210,7 @@ def test_change_records_cursor_slug_and_rejects(spark):
     got = {(r["db_file"], r["id"]): r for r in change_stores.import_change_records(df, cursor).collect()}
     assert set(got) == {("/s/a.sqlite", "r2")}
     rec = json.loads(got[("/s/a.sqlite", "r2")]["payload"])
-    assert got[("/s/a.sqlite", "r2")]["source"] == "agent_pipe"
+    assert got[("/s/a.sqlite", "r2")]["source"] == "green_house"
     assert rec["record"]["metadata"] == {} and rec["payload"] == {"t": 2}
     assert rec["record"]["deleted_at"] == "2026-01-01T03:00:00+00:00"
     rejects = {(r["id"], r["field"]) for r in change_stores.change_record_rejects(df, cursor).collect()}
@@ -240,14 +240,14 @@ def test_read_change_stores_from_sqlite_files(spark, tmp_path):
     con.execute("CREATE TABLE records (id TEXT PRIMARY KEY, project_id TEXT, entity TEXT, local_id TEXT, "
                 "payload_json TEXT, created_at TEXT, updated_at TEXT, source TEXT, captured_at TEXT, "
                 "metadata_json TEXT, deleted_at TEXT)")
-    con.execute("INSERT INTO records VALUES ('r1', 'agent-pipe', 'note', 'L1', '{\"a\": 1}', '2026-01-01T00:00:00Z', "
+    con.execute("INSERT INTO records VALUES ('r1', 'green-house', 'note', 'L1', '{\"a\": 1}', '2026-01-01T00:00:00Z', "
                 "'2026-01-01T01:00:00Z', NULL, NULL, NULL, '2026-01-01T02:00:00Z')")
     con.commit()
     con.close()
     rows = change_stores.read_change_stores(spark, str(tmp_path / "*.sqlite")).collect()
     assert len(rows) == 1 and rows[0]["id"] == "r1" and rows[0]["deleted_at"] == "2026-01-01T02:00:00Z"
     records = change_stores.import_change_records(change_stores.read_change_stores(spark, str(tmp_path / "*.sqlite")))
-    assert records.collect()[0]["source"] == "agent_pipe"
+    assert records.collect()[0]["source"] == "green_house"
 
 
 def test_read_delivered_files(spark, tmp_path):

@@ -84,31 +84,43 @@ def json_text(v: Column, key_or_path: str) -> Column:
     return F.when(kind(sub).isin("NULL") | sub.isNull(), F.lit(None).cast("string")).otherwise(F.to_json(sub))
 
 
+def lower_escapes(json: Column) -> Column:
+    """JSON text with the escapes of control characters in lower case, as in the canonical form."""
+    for code in (0x0B, 0x0E, 0x0F, *range(0x1A, 0x20)):
+        json = F.regexp_replace(json, rf"(?<!\\)((?:\\\\)*)\\u{code:04X}", rf"$1\\u{code:04x}")
+    return json
+
+
 def is_object(v: Column) -> Column:
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
 
 
-def _canonical(value: str | None) -> str | None:
+def _not_json(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
+def _canonical_bytes(value: str | None, only_objects: bool = False) -> bytes | None:
+    """Canonical JSON in UTF-8, a lone surrogate as its escape; null when the text is not JSON or nests too deep."""
     if value is None:
         return None
     try:
-        parsed = _json.loads(value)
-    except ValueError:
+        parsed = _json.loads(value, parse_constant=_not_json)
+        if only_objects and not isinstance(parsed, dict):
+            return None
+        text_ = _json.dumps(parsed, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    except (ValueError, RecursionError):
         return None
-    return _json.dumps(parsed, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    return text_.encode("utf-8", "backslashreplace")
+
+
+def _canonical(value: str | None) -> str | None:
+    canonical = _canonical_bytes(value)
+    return None if canonical is None else canonical.decode()
 
 
 def _object_hash(value: str | None) -> str | None:
-    if value is None:
-        return None
-    try:
-        parsed = _json.loads(value)
-    except ValueError:
-        return None
-    if not isinstance(parsed, dict):
-        return None
-    canon = _json.dumps(parsed, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
-    return hashlib.sha256(canon.encode("utf-8")).hexdigest()
+    canonical = _canonical_bytes(value, only_objects=True)
+    return None if canonical is None else hashlib.sha256(canonical).hexdigest()
 
 
 @pandas_udf(StringType())

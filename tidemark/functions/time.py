@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # ISO dates and timestamps: date, then 'T' or space and HH:MM[:SS[.fraction]], then 'Z' or +HH:MM / -HH:MM.
-ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$"
+ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\z"
 # The same, but the zone is required.
-ISO_INSTANT_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
-COMPACT_DATE = r"^\d{8}$"
+ISO_INSTANT_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})\z"
+COMPACT_DATE = r"^\d{8}\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -44,16 +44,3 @@ def iso_utc_text(c: Column | str) -> Column:
 def iso_micros_text(c: Column | str) -> Column:
     """'YYYY-MM-DDTHH:MM:SS.ffffff+00:00', always with six fraction digits."""
     return F.date_format(_col(c), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'+00:00'")
-
-
-def from_epoch_ms(c: Column | str) -> Column:
-    return F.timestamp_millis(_col(c).cast("bigint"))
-
-
-def to_epoch_ms(c: Column | str) -> Column:
-    return F.unix_millis(_col(c))
-
-
-def utc_day(c: Column | str) -> Column:
-    """Start of the UTC day as a timestamp."""
-    return F.date_trunc("day", _col(c))

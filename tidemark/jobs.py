@@ -9,7 +9,6 @@ session's checkpoint folder and return the written result.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -108,22 +107,24 @@ def mart_order_books(spark: SparkSession, root: str) -> DataFrame:
     return M.publish(M.mart_order_books(raw_records(spark, root)), work_dir(spark, "mart_order_books"))
 
 
+def _checked_mart(mart: DataFrame, checks, model: str) -> DataFrame:
+    """The published mart; its check report is written first, beside it."""
+    path = work_dir(mart.sparkSession, model)
+    Q.check_report(mart, checks, model=model).write.parquet(f"{path}/check_report")
+    return M.publish(mart, f"{path}/mart")
+
+
 def mart_curated_assets(spark: SparkSession, root: str) -> DataFrame:
-    mart = M.mart_curated_assets(read_table(spark, root, "curated_assets"))
-    Q.run_checks(mart, Q.CURATED_ASSETS_CHECKS, model="mart_curated_assets")
-    return mart
+    return _checked_mart(M.mart_curated_assets(read_table(spark, root, "curated_assets")), Q.CURATED_ASSETS_CHECKS, "mart_curated_assets")
 
 
 def mart_curated_platforms(spark: SparkSession, root: str) -> DataFrame:
-    mart = M.mart_curated_platforms(read_table(spark, root, "curated_platforms"))
-    Q.run_checks(mart, Q.CURATED_PLATFORMS_CHECKS, model="mart_curated_platforms")
-    return mart
+    return _checked_mart(M.mart_curated_platforms(read_table(spark, root, "curated_platforms")), Q.CURATED_PLATFORMS_CHECKS, "mart_curated_platforms")
 
 
 def mart_provider_mappings(spark: SparkSession, root: str) -> DataFrame:
-    mart = M.mart_provider_mappings(read_table(spark, root, "asset_mappings"))
-    Q.run_checks(mart, Q.PROVIDER_MAPPINGS_CHECKS, model="mart_provider_mappings")
-    return mart
+    return _checked_mart(M.mart_provider_mappings(read_table(spark, root, "asset_mappings")),
+                         Q.PROVIDER_MAPPINGS_CHECKS, "mart_provider_mappings")
 
 
 def asset_identity_join(spark: SparkSession, root: str) -> DataFrame:
@@ -142,13 +143,6 @@ LOAD_TIME = dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)
 DEFAULT_BATCH_ID = "batch-default"
 
 
-def concurrently(*actions) -> None:
-    """Run independent Spark actions from several driver threads, so their jobs share the cluster."""
-    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
-        for future in [pool.submit(a) for a in actions]:
-            future.result()
-
-
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` under the checkpoint folder and read it back, cutting its lineage."""
     path = work_dir(df.sparkSession, name)
@@ -202,27 +196,27 @@ def _tagged(spark: SparkSession, root: str) -> DataFrame:
         prepared.unpersist()
 
 
-def land_extracted_records(spark: SparkSession, root: str) -> DataFrame:
-    """Land the incoming batch: quarantine, append new rows to a partitioned raw table, write the summary."""
-    run = work_dir(spark, "land_extracted_records")
-    extracted = read_table(spark, root, "extracted_records")
-    _, quarantined = L.split_envelope(extracted)
-    tagged = _tagged(spark, root)
-    rows = L.to_raw_rows(tagged.where("inserted"), LOAD_TIME)
-    concurrently(
-        lambda: quarantined.write.mode("overwrite").parquet(f"{run}/quarantine"),
-        lambda: L.append_raw(rows, f"{run}/raw"),
-        lambda: R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary"),
-    )
-    landed = spark.read.parquet(f"{run}/raw")
-    return landed.select(*L.RAW_COLUMNS)
+def _land(spark: SparkSession, root: str, extracted: DataFrame, run: str) -> DataFrame:
+    """Land a batch in the raw table of the run folder; the rows that this adds."""
+    tagged = L.land_batch(extracted, raw_records(spark, root), run, LOAD_TIME, DEFAULT_BATCH_ID)
+    return L.to_raw_rows(tagged.where("inserted"), LOAD_TIME)
+
+
+def land_extracted_records(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Land the incoming batch: quarantine, append new rows to a partitioned raw table, write the summary.
+
+    ``run`` is the folder of the lasting raw table, a fresh one by default. Landing the same batch there again
+    inserts nothing and returns no rows.
+    """
+    return _land(spark, root, read_table(spark, root, "extracted_records"),
+                 run or work_dir(spark, "land_extracted_records"))
 
 
 def route_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw table partitioned by source, entity and extraction date, then count each partition."""
     target = work_dir(spark, "raw_by_entity")
     L.append_raw(raw_records(spark, root), target)
-    return L.route_by_entity(spark.read.parquet(target))
+    return L.route_by_entity(L.read_landed(spark, target))
 
 
 def entity_run_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -240,12 +234,12 @@ def validation_error_report(spark: SparkSession, root: str) -> DataFrame:
     return R.validation_error_report(raw_records(spark, root))
 
 
-def completion_gate(spark: SparkSession, root: str) -> DataFrame:
-    """Entities ready for a rebuild; they are appended to a completions table."""
-    ready = R.completion_gate(R.entity_run_summary(_tagged(spark, root)))
-    target = work_dir(spark, "completions")
-    ready.withColumn("completed_at", F.lit(LOAD_TIME).cast("timestamp")).write.mode("append").parquet(target)
-    return spark.read.parquet(target).select("source", "entity", "inserted", "invalid")
+def completion_gate(spark: SparkSession, root: str, completions: str | None = None) -> DataFrame:
+    """Entities ready for a rebuild; they are appended to the completions table, a fresh one by default."""
+    ready = materialize(R.completion_gate(R.entity_run_summary(_tagged(spark, root))), "ready_entities")
+    ready.withColumn("completed_at", F.lit(LOAD_TIME).cast("timestamp")).write.mode("append").parquet(
+        completions or work_dir(spark, "completions"))
+    return ready.select("source", "entity", "inserted", "invalid")
 
 
 # --- captured responses -------------------------------------------------------------------------------
@@ -327,7 +321,7 @@ def order_book_records(spark: SparkSession, root: str) -> DataFrame:
 def capture_api_responses(spark: SparkSession, root: str) -> DataFrame:
     """Extracted records of a whole capture run; rejected responses go to a quarantine folder."""
     records, rejects = api.capture_api_responses(
-        _responses(spark, root), seeds.require_active(_active_markets(spark, root)), MAX_PAGES)
+        _responses(spark, root), seeds.require_active(_active_markets(spark, root)))
     rejects.write.mode("overwrite").parquet(work_dir(spark, "capture_rejects"))
     return records
 
@@ -384,39 +378,40 @@ def csv_backfill_window(spark: SparkSession, root: str) -> DataFrame:
         "file_id", "row_number")
 
 
-def import_csv_files(spark: SparkSession, root: str) -> DataFrame:
-    """Import the delivered files into a partitioned raw table; flagged rows land invalid with their errors."""
-    run = work_dir(spark, "import_csv_files")
+def import_csv_files(spark: SparkSession, root: str, run: str | None = None, start: dt.date | None = None,
+                     end: dt.date | None = None) -> DataFrame:
+    """Import the delivered files into the raw table of the run folder; the rows that this adds.
+
+    Flagged records land as invalid. ``rejected_files`` and ``row_errors`` beside the raw table list every error.
+    ``start`` and ``end`` limit the UTC dates of observation, both included; by default all records are imported.
+    """
+    run = run or work_dir(spark, "import_csv_files")
     csv.csv_header_check(_csv(spark, root)).write.mode("overwrite").parquet(f"{run}/rejected_files")
-    extracted = csv.csv_extracted_records(_csv(spark, root), LOAD_TIME, BACKFILL_START, BACKFILL_END)
+    csv.csv_row_checks(_csv(spark, root)).write.mode("overwrite").parquet(f"{run}/row_errors")
     # the row checks are part of the CSV payload schema, so validation flags the same records
-    prepared = L.prepare(extracted.drop("row_errors"), DEFAULT_BATCH_ID)
-    tagged = materialize(L.tag_inserted(prepared, raw_records(spark, root)), "csv_tagged")
-    L.append_raw(L.to_raw_rows(tagged.where("inserted"), LOAD_TIME), f"{run}/raw")
-    R.entity_run_summary(tagged).write.mode("overwrite").parquet(f"{run}/run_summary")
-    return spark.read.parquet(f"{run}/raw").select(*L.RAW_COLUMNS)
+    return _land(spark, root, csv.csv_extracted_records(_csv(spark, root), LOAD_TIME, start, end).drop("row_errors"), run)
 
 
 # --- change stores and the audit log -------------------------------------------------------------------
 
-# Cursor of the incremental change-store import and clock of the audit-log retention job.
-CHANGE_CURSOR = dt.datetime(2026, 2, 1, tzinfo=dt.timezone.utc)
+# Clock of the audit-log retention job.
 AUDIT_NOW = dt.datetime(2026, 3, 31, tzinfo=dt.timezone.utc)
 
 
-def import_change_records(spark: SparkSession, root: str) -> DataFrame:
-    """Store rows updated after the cursor as extracted records; rejects reported; the records are landed."""
+def import_change_records(spark: SparkSession, root: str, run: str | None = None,
+                          cursor: dt.datetime | None = None) -> DataFrame:
+    """Store rows updated after ``cursor`` (all by default) as extracted records; they are landed too.
+
+    Rows that are rejected are reported in the run folder, beside the raw table.
+    """
     rows = read_table(spark, root, "change_records")
-    run = work_dir(spark, "import_change_records")
-    changes.change_record_rejects(rows, CHANGE_CURSOR).write.mode("overwrite").parquet(f"{run}/rejects")
-    records = changes.import_change_records(rows, CHANGE_CURSOR)
-    extracted = records.select(
+    run = run or work_dir(spark, "import_change_records")
+    changes.change_record_rejects(rows, cursor).write.mode("overwrite").parquet(f"{run}/rejects")
+    records = changes.import_change_records(rows, cursor)
+    _land(spark, root, records.select(
         F.xxhash64("db_file", "id").alias("input_seq"), "source", "entity", "payload",
         F.lit(LOAD_TIME).cast("timestamp").alias("extracted_at"), "observed_at", "source_record_id",
-        F.lit(None).cast("string").alias("batch_id"))
-    tagged = materialize(L.tag_inserted(L.prepare(extracted, DEFAULT_BATCH_ID), raw_records(spark, root)),
-                         "change_tagged")
-    L.append_raw(L.to_raw_rows(tagged.where("inserted"), LOAD_TIME), f"{run}/raw")
+        F.lit(None).cast("string").alias("batch_id")), run)
     return records
 
 
@@ -509,41 +504,39 @@ def ticker_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 # --- streaming -----------------------------------------------------------------------------------------
 
-RAW_SCHEMA = (
-    "id string, source string, entity string, source_record_id string, observed_at timestamp, "
-    "extracted_at timestamp, loaded_at timestamp, batch_id string, schema_name string, schema_version string, "
-    "is_valid boolean, validation_errors array<struct<path:string,message:string,type:string>>, payload string"
-)
-
-
 def single_file_glob(path: str) -> str:
     """A glob matching exactly ``path``; a file stream over a single-file table needs a glob, not a file path."""
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def stream_landing(spark: SparkSession, root: str) -> DataFrame:
-    """Land the extracted records as a stream (drained with an available-now trigger); returns the appended rows."""
-    run = work_dir(spark, "stream_landing")
+def stream_landing(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Land the extracted records as a stream (drained with an available-now trigger); returns the appended rows.
+
+    With the ``run`` folder of an earlier call the stream goes on where that one stopped.
+    """
+    run = run or work_dir(spark, "stream_landing")
     query = landing_stream.start_landing_stream(
         spark, single_file_glob(f"{root}/extracted_records.parquet"), target=f"{run}/raw", work=f"{run}/work",
         checkpoint=f"{run}/checkpoint", load_time=LOAD_TIME, default_batch_id=DEFAULT_BATCH_ID,
         base_raw=raw_records(spark, root))
     query.awaitTermination()
-    return spark.read.parquet(f"{run}/raw").select(
+    return L.read_landed(spark, f"{run}/raw").select(
         "id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "batch_id", "is_valid",
         "payload")
 
 
-def stream_refresh(spark: SparkSession, root: str) -> DataFrame:
+def stream_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Rebuild the daily candle mart from a stream over the raw table; returns the newest mart version."""
-    run = work_dir(spark, "stream_refresh")
+    run = run or work_dir(spark, "stream_refresh")
     mart_root = f"{run}/mart_ohlc_candles"
     query = refresh_stream.start_refresh_stream(
         spark, single_file_glob(f"{root}/raw_records.parquet"), raw_loader=lambda: raw_records(spark, root), mart_root=mart_root,
-        checkpoint=f"{run}/checkpoint", raw_schema=RAW_SCHEMA, builders_loader=lambda: _builders(spark, root),
+        checkpoint=f"{run}/checkpoint", raw_schema=L.RAW_SCHEMA, builders_loader=lambda: _builders(spark, root),
         models_root=f"{run}/models")
     query.awaitTermination()
     latest = refresh_stream.latest_version(spark, mart_root)
+    if latest is None:  # no candle yet
+        return M.daily_candles(raw_records(spark, root)).limit(0)
     return spark.read.parquet(latest)
 
 

@@ -19,15 +19,19 @@ and lands once; a correction changes the payload hash and lands as a new row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.functions.json import is_object, parse, payload_hash
+from tidemark.functions.json import is_object, lower_escapes, parse, payload_hash
 from tidemark.functions.time import iso_utc_text
-from tidemark.operators.joins import broadcast_if_small
+from tidemark.operators.summaries import entity_run_summary
 from tidemark.operators.validation import validate as validate_payloads
+from tidemark.streaming.paths import exists
 
-IDENTIFIER = r"^[a-z0-9_]+$"
+IDENTIFIER = r"^[a-z0-9_]+\z"
 MAX_IDENTIFIER = 64
 MAX_SOURCE_RECORD_ID = 512
 MAX_BATCH_ID = 128
@@ -35,6 +39,11 @@ MAX_BATCH_ID = 128
 # Column holding the payload parsed once into a variant while a batch is prepared.
 PARSED = "_pv"
 
+RAW_SCHEMA = (
+    "id string, source string, entity string, source_record_id string, observed_at timestamp, "
+    "extracted_at timestamp, loaded_at timestamp, batch_id string, schema_name string, schema_version string, "
+    "is_valid boolean, validation_errors array<struct<path:string,message:string,type:string>>, payload string"
+)
 RAW_COLUMNS = [
     "id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "loaded_at", "batch_id",
     "schema_name", "schema_version", "is_valid", "validation_errors", "payload",
@@ -88,7 +97,7 @@ def record_id(source: Column, entity: Column, phash: Column, source_record_id: C
         source.alias("source"),
         source_record_id.alias("source_record_id"),
     )
-    return F.sha2(F.to_json(body, {"ignoreNullFields": "false"}), 256)
+    return F.sha2(lower_escapes(F.to_json(body, {"ignoreNullFields": "false"})), 256)
 
 
 def with_payload_hash(df: DataFrame) -> DataFrame:
@@ -125,15 +134,15 @@ def landed_ids(prepared: DataFrame, raw: DataFrame) -> DataFrame:
     """Ids of the batch that the raw table already holds.
 
     An id determines its source and entity, so only the raw partitions of the batch's (source, entity)
-    pairs are read; and only raw ids matching a batch id leave the scan (a semi-join against the batch's
-    ids, broadcast when they fit). The raw table, which dwarfs any batch, is never shuffled whole.
+    pairs are read; and only raw ids matching a batch id leave the join. Adaptive execution sends the batch's
+    ids to all tasks when their measured size allows it.
     """
     ids = raw.select("id")
     if "source" in raw.columns and "entity" in raw.columns:
         pairs = prepared.select("source", "entity").distinct()
-        ids = raw.join(broadcast_if_small(pairs), ["source", "entity"], "left_semi").select("id")
+        ids = raw.join(pairs, ["source", "entity"], "left_semi").select("id")
     batch_ids = prepared.select("id").distinct()
-    return ids.join(broadcast_if_small(batch_ids), "id", "left_semi").distinct()
+    return ids.join(batch_ids, "id", "left_semi").distinct()
 
 
 def choose_new(prepared: DataFrame, raw: DataFrame) -> DataFrame:
@@ -188,6 +197,39 @@ def append_raw(rows: DataFrame, target: str) -> None:
      .parquet(target))
 
 
+def read_landed(spark: SparkSession, target: str) -> DataFrame:
+    """A raw table that ``append_raw`` wrote; empty while nothing is written.
+
+    The schema is given, not inferred: a table without rows can be read, and a source named ``123`` stays text.
+    """
+    if not exists(spark, target):
+        return spark.createDataFrame([], RAW_SCHEMA)
+    return spark.read.schema(f"{RAW_SCHEMA}, extracted_date date").parquet(target).select(*RAW_COLUMNS)
+
+
+def land_batch(extracted: DataFrame, raw: DataFrame, run: str, load_time, default_batch_id: str) -> DataFrame:
+    """Land one batch in the lasting raw table ``run/raw``; returns the tagged batch, stored.
+
+    Breaching records go to ``run/quarantine`` and the counts per entity to ``run/run_summary``, each in a folder
+    of its own per batch. Records that ``raw`` or ``run/raw`` hold are skipped, so landing a batch again, also
+    after a failed write, inserts nothing twice. The batch is prepared once and kept while it is tagged.
+    """
+    spark = extracted.sparkSession
+    batch = f"landing={uuid.uuid4().hex}"
+    known = raw.select("id", "source", "entity").unionByName(
+        read_landed(spark, f"{run}/raw").select("id", "source", "entity"))
+    prepared = prepare(extracted, default_batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        tag_inserted(prepared, known).write.parquet(f"{run}/tagged/{batch}")
+    finally:
+        prepared.unpersist()
+    tagged = spark.read.parquet(f"{run}/tagged/{batch}")
+    split_envelope(extracted)[1].write.parquet(f"{run}/quarantine/{batch}")
+    append_raw(to_raw_rows(tagged.where("inserted"), load_time), f"{run}/raw")
+    entity_run_summary(tagged).write.parquet(f"{run}/run_summary/{batch}")
+    return tagged
+
+
 def route_by_entity(raw: DataFrame) -> DataFrame:
     """Rows and valid rows per (source, entity, UTC extraction date) partition."""
     return with_extracted_date(raw).groupBy("source", "entity", "extracted_date").agg(

@@ -25,12 +25,3 @@ def latest_per_grain(df: DataFrame, grain: Sequence[str], order: Sequence[str])
     row: Column = F.struct(*[F.col(c) for c in others])
     picked = df.groupBy(*grain).agg(F.max_by(row, key).alias("_row"))
     return picked.select(*grain, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
-
-
-def first_per_grain(df: DataFrame, grain: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """One row per ``grain`` tuple: the row with the smallest ``order`` tuple (all ascending)."""
-    others = [c for c in df.columns if c not in grain]
-    key: Column = F.struct(*[F.col(c) for c in order])
-    row: Column = F.struct(*[F.col(c) for c in others])
-    picked = df.groupBy(*grain).agg(F.min_by(row, key).alias("_row"))
-    return picked.select(*grain, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)

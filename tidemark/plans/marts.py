@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.rollup import ohlc_daily_rollup
 from tidemark.plans import staging as S
 
@@ -153,8 +152,8 @@ def asset_identity_join(ohlcv: DataFrame, mappings: DataFrame, assets: DataFrame
         F.col("provider_asset_id").alias("coin_id"), "internal_asset_id"
     )
     ident = assets.select("internal_asset_id", "asset_name", "asset_symbol", "asset_type")
-    dims = maps.join(broadcast_if_small(ident), "internal_asset_id", "left")
-    out = ohlcv.join(broadcast_if_small(dims), "coin_id", "left")
+    dims = maps.join(ident, "internal_asset_id", "left")
+    out = ohlcv.join(dims, "coin_id", "left")
     return out.select(
         "coin_id", "vs_currency", "observed_at", "close", "volume",
         "internal_asset_id", "asset_name", "asset_symbol", "asset_type",

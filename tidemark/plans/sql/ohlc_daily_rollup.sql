@@ -1,19 +1,13 @@
--- Daily candles from the staged 4-hour candles: one per coin, currency and UTC day of the close time.
-WITH c AS (
-  SELECT *, timezone('UTC', date_trunc('day', timezone('UTC', observed_at))) AS day
-  FROM ({stage_coin_ohlc}) s WHERE days = 30 AND "interval" = '4h'
-), firsts AS (
-  SELECT coin_id, vs_currency, day, open FROM c
-  QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, day ORDER BY observed_at, extracted_at, loaded_at, raw_record_id) = 1
-), lasts AS (
-  SELECT coin_id, vs_currency, day, close, raw_record_id, source_record_id, extracted_at, loaded_at, batch_id, raw_payload FROM c
-  QUALIFY row_number() OVER (PARTITION BY coin_id, vs_currency, day ORDER BY observed_at DESC, extracted_at DESC, loaded_at DESC, raw_record_id DESC) = 1
-), ext AS (
-  SELECT coin_id, vs_currency, day, max(high) AS high, min(low) AS low FROM c GROUP BY ALL
+-- One daily candle per coin, currency and UTC day of the close time, from the 4-hour candles of a 30-day request.
+SELECT coin_id, vs_currency, 30 AS days, 'daily' AS "interval", epoch_ms(day) AS timestamp_ms,
+       arg_min(struct_pack(v := open), place).v AS open, max(high) AS high, min(low) AS low, (last).close AS close,
+       day AS observed_at, (last).raw_record_id AS raw_record_id, (last).source_record_id AS source_record_id,
+       (last).extracted_at AS extracted_at, (last).loaded_at AS loaded_at, (last).batch_id AS batch_id,
+       (last).raw_payload AS raw_payload
+FROM (
+  SELECT coin_id, vs_currency, open, high, low, place, timezone('UTC', date_trunc('day', timezone('UTC', observed_at))) AS day,
+         arg_max(candle, place) OVER (PARTITION BY coin_id, vs_currency, date_trunc('day', timezone('UTC', observed_at))) AS last
+  FROM (SELECT *, row(observed_at, extracted_at, loaded_at, raw_record_id) AS place, candle
+        FROM ({stage_coin_ohlc}) candle WHERE days = 30 AND "interval" = '4h')
 )
-SELECT e.coin_id, e.vs_currency, 30 AS days, 'daily' AS "interval", epoch_ms(e.day) AS timestamp_ms,
-       f.open, e.high, e.low, l.close, e.day AS observed_at,
-       l.raw_record_id, l.source_record_id, l.extracted_at, l.loaded_at, l.batch_id, l.raw_payload
-FROM ext e
-JOIN firsts f ON f.coin_id IS NOT DISTINCT FROM e.coin_id AND f.vs_currency IS NOT DISTINCT FROM e.vs_currency AND f.day IS NOT DISTINCT FROM e.day
-JOIN lasts l ON l.coin_id IS NOT DISTINCT FROM e.coin_id AND l.vs_currency IS NOT DISTINCT FROM e.vs_currency AND l.day IS NOT DISTINCT FROM e.day
+GROUP BY coin_id, vs_currency, day, last

@@ -57,6 +57,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
+    master = spark.sparkContext.master
+    if master != "local" and not master.startswith("local["):
+        raise ValueError("spark.checkpoint.dir is not set: on a cluster it must name a folder that all machines share")
     own = spark.conf.get(_OWN_DIR_KEY, None)
     if not own:
         own = tempfile.mkdtemp(prefix="tidemark-")

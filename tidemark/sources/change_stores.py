@@ -20,7 +20,6 @@ from tidemark.functions.json import is_object, parse
 from tidemark.functions.keys import slug_identifier
 from tidemark.functions.time import parse_iso_instant
 
-RECORD_FIELDS = ["id", "project_id", "local_id", "source", "captured_at", "created_at", "updated_at", "deleted_at"]
 
 
 def _checked(rows: DataFrame, cursor=None) -> DataFrame:

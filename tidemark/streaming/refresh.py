@@ -20,7 +20,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.json import parse, text
 from tidemark.operators import quality as Q
-from tidemark.operators.joins import broadcast_if_small
 from tidemark.operators.rollup import ohlc_daily_rollup
 from tidemark.plans import staging as S
 from tidemark.plans.refresh import MARTS_BY_ENTITY, refresh
@@ -69,8 +68,7 @@ def rebuild_days(raw: DataFrame, days: DataFrame) -> DataFrame:
             (F.col("observed_at") >= F.lit(span["lo"])) & (F.col("observed_at") < F.lit(span["hi"]) + F.expr(
                 "INTERVAL 1 DAY"))))
     candles = S.stage_coin_ohlc(raw).withColumn("_day", F.date_trunc("day", "observed_at"))
-    small = broadcast_if_small(days)
-    picked = candles.join(small, _same_group(candles, small), "left_semi").drop("_day")
+    picked = candles.join(days, _same_group(candles, days), "left_semi").drop("_day")
     return ohlc_daily_rollup(picked)
 
 
@@ -114,8 +112,7 @@ def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_roo
     own = f"{mart_root}/version={epoch_id}"
     if previous is not None and previous != own:
         old = spark.read.parquet(previous).withColumn("_day", F.col("observed_at"))
-        small = broadcast_if_small(days)
-        kept = old.join(small, _same_group(old, small), "left_anti").drop("_day")
+        kept = old.join(days, _same_group(old, days), "left_anti").drop("_day")
         mart = kept.unionByName(fresh)
     else:
         mart = fresh
