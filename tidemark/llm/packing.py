@@ -32,7 +32,7 @@ from tidemark.llm.byte_bpe import PRE_TOKENS
 from tidemark.session import work_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, block string, nth long"
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 1_200_000
 BLOCK_PIECES = 50_000
 
 
