@@ -2,11 +2,13 @@
 
 import hashlib
 import os
+import random
 import re
 import zlib
 
 import numpy as np
 import pytest
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -61,6 +63,16 @@ def test_token_counts_equal_the_library(docs, empty):
     assert token_counts.token_counts(empty, path, 2048).count() == 0
 
 
+def test_pre_tokens_are_the_matches_of_the_pattern():
+    split, chance = byte_bpe.pre_token_splitter(), random.Random(5)
+    latin = [chr(c) for c in [*range(0x180), *range(0x2010, 0x2028), 0x20AC]]
+    often = [" ", " ", "\n", "a", "é", "1", "½", "'", "s", "'ll", "_", "."]
+    for others in ([], ["一", "😀", "\u3000", "\u2028", "Ⅷ"]):
+        for _ in range(5000):
+            text = "".join(chance.choices([*often * 20, *latin, *others * 20], k=chance.randint(0, 40)))
+            assert split(text) == regex.findall(byte_bpe.PRE_TOKENS, text)
+
+
 def test_byte_pairs_round_trip(docs, empty):
     path = _vocabulary("byte_bpe_50k.tiktoken")
     library = tiktoken.Encoding("own", pat_str=byte_bpe.PRE_TOKENS, mergeable_ranks=byte_bpe._ranks(path), special_tokens={})

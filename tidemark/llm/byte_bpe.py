@@ -11,8 +11,9 @@ Null and empty texts have no tokens. Strings that look like special tokens are o
 from __future__ import annotations
 
 import base64
+import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -26,6 +27,21 @@ from pyspark.sql import functions as F
 from tidemark.llm.word_blocks import pack_numbers, pack_words, unpack_numbers, unpack_words, word_blocks
 
 PRE_TOKENS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Letters, numbers and white space up to U+017F. Most texts in Latin script have no others, and splitting by plain
+# character sets takes half the time of splitting by Unicode properties.
+LATIN_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ſ"
+LATIN_NUMBERS = "0-9²³¹¼-¾"
+LATIN_SPACES = r"\t-\r \x85\xa0"
+BEYOND_LATIN = r"[^\x00-\u017F\u2010-\u2027\u20AC]"  # dashes, quotation marks and the euro sign are no letters either
+
+
+def pre_token_splitter() -> Callable[[str], list[str]]:
+    """A function from a text to its pre-tokens, the matches of ``PRE_TOKENS``."""
+    general, beyond = regex.compile(PRE_TOKENS).findall, re.compile(BEYOND_LATIN).search
+    letters, numbers, spaces = LATIN_LETTERS, LATIN_NUMBERS, LATIN_SPACES
+    latin = re.compile(rf" ?[{letters}]+| ?[{numbers}]+|'(?:[stmd]|re|ve|ll)| ?[^{spaces}{letters}{numbers}]+"
+                       rf"|[{spaces}]+(?![^{spaces}])|[{spaces}]+").findall
+    return lambda text: general(text) if beyond(text) else latin(text)
 
 
 @lru_cache(maxsize=1)
@@ -45,7 +61,7 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     The blocks are made from ``docs`` twice, so ``docs`` must give the same rows in the same order again, as a scan
     of files does; a difference raises an error.
     """
-    blocks = word_blocks(docs, lambda: regex.compile(PRE_TOKENS).findall)
+    blocks = word_blocks(docs, pre_token_splitter)
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = blocks.select("block", "words").mapInArrow(
         _deal_words(shares), "block long, share int, numbers binary, words binary")

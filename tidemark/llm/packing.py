@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tidemark.llm.byte_bpe import PRE_TOKENS
+from tidemark.llm.byte_bpe import pre_token_splitter
 from tidemark.session import work_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, block string, nth long"
@@ -56,11 +56,11 @@ def _encoder(vocabulary: str):
     tokenizer = Tokenizer.from_file(vocabulary)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     markers = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
-    words, ids = regex.compile(PRE_TOKENS), _WordIds(tokenizer)
+    words, ids = pre_token_splitter(), _WordIds(tokenizer)
 
     def encode(text: str) -> bytes:
         if markers is None or not markers.search(text):
-            return b"".join(map(ids.__getitem__, words.findall(text)))
+            return b"".join(map(ids.__getitem__, words(text)))
         return b"".join(np.array([special[part]], "<u4").tobytes() if part in special else encode(part)
                         for part in markers.split(text))
 
