@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from builders import extracted_df, t
+from builders import extracted_df, raw_df, raw_row, t
 from tidemark.operators import landing as L
 from tidemark.operators import summaries as R
 
@@ -128,3 +128,15 @@ def test_strict_runs_refuse_a_conflicting_batch_id(spark):
     with pytest.raises(L.BatchIdConflict):
         L.require_single_batch(ex, "run-7")
     L.require_single_batch(ex.where("input_seq < 10"), "own-batch")
+
+
+def test_identity_check_finds_changed_rows_only(spark):
+    rows = [raw_row("s", "e", '{"a": 1.0, "b": [2]}', extracted_at=t(2026, 1, 5), source_record_id=str(i)) for i in range(4)]
+    landed = L.with_record_id(raw_df(spark, rows).drop("id"))
+    number = F.col("source_record_id")
+    moved = (landed.withColumn("payload", F.when(number == "1", '{"b":[2],"a":1.0}').when(number == "2", "[1]").otherwise(F.col("payload")))
+             .withColumn("id", F.when(number == "3", F.upper("id")).otherwise(F.col("id")))
+             .withColumn("batch_id", F.lit("other")).drop("payload_hash"))
+    ids = {r["source_record_id"]: r["id"] for r in moved.collect()}
+    found = {r["id"] for r in L.identity_check(moved).where("mismatched").collect()}
+    assert found == {ids["2"], ids["3"]}

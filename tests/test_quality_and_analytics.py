@@ -148,3 +148,13 @@ def test_bounded_top_k_flags_truncation(spark):
     whole = A.bounded_top_k(df, [F.col("n").desc()], k=12).collect()
     assert len(whole) == 12 and not any(r["truncated"] for r in whole)
     assert A.as_text(df).where("n = 2").collect()[0]["d"] == "0.5"
+
+
+def test_candle_gaps_count_due_times_between_neighbours(spark):
+    closes = [t(2026, 1, 5, 0), t(2026, 1, 5, 4), t(2026, 1, 5, 16), t(2026, 1, 5, 19), t(2026, 1, 6, 0)]
+    rows = [candle("aa", at, 1, 1, 1, 1) for at in closes]
+    rows.append(candle("aa", t(2026, 1, 5, 8), 1, 1, 1, 1, interval="daily"))  # fills nothing
+    rows.append(candle("bb", t(2026, 1, 5, 8), 1, 1, 1, 1))
+    gaps = A.candle_gaps(S.stage_coin_ohlc(raw_df(spark, rows))).orderBy("gap_start")
+    got = [(r["coin_id"], r["gap_start"].hour, r["gap_end"].hour, r["missing"]) for r in gaps.collect()]
+    assert got == [("aa", 4, 16, 2), ("aa", 19, 0, 1)]

@@ -173,6 +173,19 @@ def raw_record_id(spark: SparkSession, root: str) -> DataFrame:
     return L.with_record_id(ok).select("input_seq", "id")
 
 
+def raw_identity_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per source and entity whose stored id is not their content address; a re-capture of them would land twice.
+
+    The ids of those rows are written beside the check in the work folder.
+    """
+    path = work_dir(spark, "raw_identity_audit")
+    L.identity_check(raw_records(spark, root)).write.parquet(f"{path}/checked")
+    checked = spark.read.parquet(f"{path}/checked")
+    checked.where("mismatched").select("source", "entity", "id").write.parquet(f"{path}/mismatched_ids")
+    return checked.groupBy("source", "entity").agg(
+        F.count("*").alias("rows"), F.count_if("mismatched").alias("mismatched"))
+
+
 def _prepared(spark: SparkSession, root: str) -> DataFrame:
     return materialize(L.prepare(read_table(spark, root, "extracted_records"), DEFAULT_BATCH_ID), "prepared")
 
@@ -486,6 +499,11 @@ def daily_close_change(spark: SparkSession, root: str) -> DataFrame:
     return A.daily_close_change(M.ohlcv_daily(raw_records(spark, root)))
 
 
+def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Missing 4-hour candles per coin, which leave daily candles partial, so that they can be captured again."""
+    return A.candle_gaps(S.stage_coin_ohlc(raw_records(spark, root)))
+
+
 def ticker_hourly_buckets(spark: SparkSession, root: str) -> DataFrame:
     return A.ticker_hourly_buckets(S.stage_tickers(raw_records(spark, root)))
 

@@ -114,6 +114,17 @@ def with_record_id(df: DataFrame) -> DataFrame:
     )
 
 
+def identity_check(raw: DataFrame) -> DataFrame:
+    """Whether each landed row still carries its content address: ``source, entity, mismatched, id``.
+
+    The address is computed anew from the row's own fields. ``id`` is given for mismatched rows only, so the result
+    stays small beside the table. A payload that is no JSON object has no address and is a mismatch.
+    """
+    anew = with_record_id(raw.withColumnRenamed("id", "stored_id"))
+    mismatched = F.col("payload_hash").isNull() | ~F.col("id").eqNullSafe(F.col("stored_id"))
+    return anew.select("source", "entity", mismatched.alias("mismatched"), F.when(mismatched, F.col("stored_id")).alias("id"))
+
+
 def validate(df: DataFrame) -> DataFrame:
     """Adds ``schema_name, schema_version, validation_errors, is_valid`` from the entity schemas."""
     return validate_payloads(df)
