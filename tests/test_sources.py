@@ -255,3 +255,17 @@ def test_read_delivered_files(spark, tmp_path):
     files = csv_files.read_delivered_files(spark, str(tmp_path / "*.csv"), "fred_series")
     cells = csv_files.csv_contract_scan(files).collect()
     assert {(r["header"], r["value"]) for r in cells} == {("observation_date", "2026-01-05"), ("SER1", "1.5")}
+
+
+def test_captured_payloads_keep_numbers_as_written(spark):
+    # made-up responses
+    item = '{"id":"aa","price":100.0,"small":1e-7,"note":"a \\"b\\" é","deep":{"x":[1.50,null]}}'
+    bodies = [(1, "coins_list", f"[ {item} , {item}]"), (2, "global", '{"data": ' + item + ', "other": 1}'),
+              (3, "coins_markets", f"[{item}]")]
+    df = spark.createDataFrame(
+        [(i, "coingecko", entity, {"per_page": "50"}, 1, t(2026, 1, 5), 200, body) for i, entity, body in bodies],
+        "response_id long, source string, entity string, params map<string,string>, page int, fetched_at timestamp, "
+        "status_code int, body string")
+    for records, count in ((api.response_list_explode(df), 2), (api.response_object_unwrap(df), 1),
+                           (api.market_snapshot_records(df), 1)):
+        assert [json.dumps(json.loads(r["payload"])) for r in records.collect()] == [json.dumps(json.loads(item))] * count
