@@ -20,6 +20,8 @@ def sample_per_label(labelled: DataFrame, label: str, size: int) -> DataFrame:
     counts = {r[label]: r["count"] for r in labelled.groupBy(label).count().orderBy(F.desc("count"), label).take(1000)}
     if not counts:
         return labelled.limit(0)
-    share = F.create_map(*[F.lit(x) for value, n in counts.items() for x in (value, min(1.0, size / n))])
+    shares = {value: min(1.0, size / n) for value, n in counts.items()}
+    share = F.create_map(*[F.lit(x) for pair in shares.items() for x in pair])
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003.0
-    return labelled.where(chance < F.element_at(share, F.col(label)))
+    # The first condition needs the id alone: where a join brought the labels, it thins the texts before their shuffle.
+    return labelled.where((chance < max(shares.values())) & (chance < F.element_at(share, F.col(label))))
