@@ -16,6 +16,7 @@ Null and empty texts are documents of one separator. An empty table gives an emp
 
 from __future__ import annotations
 
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tidemark.llm.byte_bpe import pre_token_splitter
+from tidemark.llm.word_blocks import texts_in_parts
 from tidemark.session import work_dir
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, block string, nth long"
@@ -36,6 +38,10 @@ REMEMBERED_WORDS = 1_200_000
 BLOCK_PIECES = 50_000
 
 
+def _as_bytes(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class _WordIds(dict):
     """Token ids of pre-tokens as little-endian 32-bit numbers; new ones are encoded and remembered."""
 
@@ -46,23 +52,33 @@ class _WordIds(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED_WORDS:
             self.clear()
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self[word] = _as_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
         return ids
 
 
 @lru_cache(maxsize=1)
+def _tokenizer(vocabulary: str) -> Tokenizer:
+    return Tokenizer.from_file(vocabulary)
+
+
 def _encoder(vocabulary: str):
-    """A function from a text to its token ids, as bytes of 32-bit numbers."""
-    tokenizer = Tokenizer.from_file(vocabulary)
+    """A function from a text to its token ids, as bytes of 32-bit numbers.
+
+    It is made anew for each task: the words that it remembers must not outlive the task in a Python process that
+    Spark uses again.
+    """
+    tokenizer = _tokenizer(vocabulary)
     special = {t.content: i for i, t in tokenizer.get_added_tokens_decoder().items()}
     markers = regex.compile("(" + "|".join(map(regex.escape, special)) + ")") if special else None
     words, ids = pre_token_splitter(), _WordIds(tokenizer)
 
+    def plain(text: str) -> bytes:
+        return b"".join(map(ids.__getitem__, words(text)))
+
     def encode(text: str) -> bytes:
         if markers is None or not markers.search(text):
-            return b"".join(map(ids.__getitem__, words(text)))
-        return b"".join(np.array([special[part]], "<u4").tobytes() if part in special else encode(part)
-                        for part in markers.split(text))
+            return plain(text)
+        return b"".join(_as_bytes([special[part]]) if part in special else plain(part) for part in markers.split(text))
 
     return encode
 
@@ -73,7 +89,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, separator: int = 0)
     A document that fits a sequence is one piece. A longer one is cut so that all pieces but the first are full.
     ``nth`` numbers the pieces of equal length within a ``block`` of neighbouring documents.
     """
-    end = np.array([separator], "<u4").tobytes()
+    end = _as_bytes([separator])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(vocabulary)
@@ -84,20 +100,19 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, separator: int = 0)
             types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.int64()]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                ids = encode(text or "") + end
-                n, start, piece = len(ids) // 4, 0, 0
-                stop = n % capacity or min(n, capacity)
-                while start < n:
-                    crc = zlib.crc32(memoryview(ids)[4 * start:4 * stop])
-                    block = block or f"{doc_id}-{crc}-{n}"
-                    rows.append((doc_id, piece, start, stop - start, crc, block, int(seen[stop - start])))
-                    seen[stop - start] += 1
-                    start, stop, piece = stop, stop + capacity, piece + 1
-                if len(rows) >= BLOCK_PIECES:
-                    yield table()
-                    rows, seen, block = [], np.zeros(capacity + 1, np.int64), None
+        for doc_id, text in texts_in_parts(batches):
+            ids = encode(text or "") + end
+            n, start, piece = len(ids) // 4, 0, 0
+            stop = n % capacity or min(n, capacity)
+            while start < n:
+                crc = zlib.crc32(memoryview(ids)[4 * start:4 * stop])
+                block = block or f"{doc_id}-{crc}-{n}"
+                rows.append((doc_id, piece, start, stop - start, crc, block, int(seen[stop - start])))
+                seen[stop - start] += 1
+                start, stop, piece = stop, stop + capacity, piece + 1
+            if len(rows) >= BLOCK_PIECES:
+                yield table()
+                rows, seen, block = [], np.zeros(capacity + 1, np.int64), None
         if rows:
             yield table()
 
