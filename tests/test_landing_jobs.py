@@ -1,5 +1,7 @@
 """Landing jobs run twice on one folder, and odd rows that must not stop a run."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,8 +10,10 @@ from tidemark import jobs
 from tidemark.functions.json import payload_hash
 from tidemark.functions.time import parse_iso_instant
 from tidemark.operators import landing as L
+from tidemark.plans import marts as M
 from tidemark.sources import csv_files as csv
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import raw_records, read_table
+from tidemark.streaming.landing import land_micro_batch
 
 
 @pytest.mark.parametrize("job", [jobs.land_extracted_records, jobs.import_csv_files])
@@ -67,3 +71,30 @@ def test_csv_cells_may_hold_line_breaks_and_headers_may_repeat(spark):
     assert cells == [["2026-01-01", "1\n2", "3"], ["2026-01-02", 'a "b"', ""]]
     payloads = csv.csv_row_envelope(files).orderBy("row_number").select(F.get_json_object("payload", "$.GDP")).collect()
     assert [r[0] for r in payloads] == ["3", ""]
+
+
+def test_landing_rebuilds_the_daily_mart_over_old_and_new_rows(spark, sf0001, tmp_path):
+    run = str(tmp_path / "run")
+    first = jobs.land_and_refresh(spark, sf0001, run)
+    raw = raw_records(spark, sf0001)
+    new = L.land(read_table(spark, sf0001, "extracted_records"), raw, jobs.LOAD_TIME, jobs.DEFAULT_BATCH_ID)
+    want = M.ohlcv_daily(raw.select(*L.RAW_COLUMNS).unionByName(new)).select(*first.columns)
+    assert Counter(first.collect()) == Counter(want.collect())
+    assert Counter(jobs.land_and_refresh(spark, sf0001, run).collect()) == Counter(first.collect())
+
+
+def test_summaries_of_the_stream_add_up_to_those_of_one_run(spark, sf0001, tmp_path):
+    got = jobs.stream_landing_summaries(spark, sf0001, str(tmp_path / "run"))
+    want = jobs.entity_run_summary(spark, sf0001).select(*got.columns)
+    assert Counter(got.collect()) == Counter(want.collect())
+
+
+def test_a_repeated_micro_batch_counts_and_lands_nothing_twice(spark, sf0001, tmp_path):
+    batch = read_table(spark, sf0001, "extracted_records")
+    target, work = str(tmp_path / "raw"), str(tmp_path / "work")
+    seen = []
+    for _ in range(2):
+        land_micro_batch(batch, 0, base_raw=None, target=target, work=work, load_time=jobs.LOAD_TIME, default_batch_id="b")
+        summary = spark.read.parquet(f"{work}/run_summary").agg(F.sum("inserted")).first()[0]
+        seen.append((summary, L.read_landed(spark, target).count()))
+    assert seen[0] == seen[1] and seen[0][0] == seen[0][1] > 0

@@ -9,6 +9,7 @@ session's checkpoint folder and return the written result.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -225,6 +226,24 @@ def land_extracted_records(spark: SparkSession, root: str, run: str | None = Non
                  run or work_dir(spark, "land_extracted_records"))
 
 
+def land_and_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Land the incoming batch, then rebuild and check the marts that it feeds; the daily OHLCV mart as it then stands.
+
+    ``run`` is the folder of the lasting raw table and of the marts, a fresh one by default. Each call publishes its
+    marts with their check report in a folder of its own.
+    """
+    run = run or work_dir(spark, "land_and_refresh")
+    tagged = L.land_batch(read_table(spark, root, "extracted_records"), raw_records(spark, root), run, LOAD_TIME,
+                          DEFAULT_BATCH_ID)
+    gained = refresh_stream.entities_with_valid_rows(tagged.where("inserted"))
+    raw = raw_records(spark, root).select(*L.RAW_COLUMNS).unionByName(L.read_landed(spark, f"{run}/raw"))
+    marts = f"{run}/marts-{uuid.uuid4().hex}"
+    refresh.refresh(_builders(spark, root, raw), marts, only=[*refresh.models_fed_by(gained), "mart_ohlcv_daily"])
+    return spark.read.parquet(f"{marts}/mart_ohlcv_daily").select(
+        "coin_id", "vs_currency", "observed_at", "open", "high", "low", "close", "volume", "market_cap", "price",
+        "raw_record_id", "extracted_at")
+
+
 def route_by_entity(spark: SparkSession, root: str) -> DataFrame:
     """Write the raw table partitioned by source, entity and extraction date, then count each partition."""
     target = work_dir(spark, "raw_by_entity")
@@ -467,9 +486,9 @@ def check_expression(spark: SparkSession, root: str) -> DataFrame:
     return prices.unionByName(midnight)
 
 
-def _builders(spark: SparkSession, root: str):
+def _builders(spark: SparkSession, root: str, raw: DataFrame | None = None):
     return refresh.model_builders(
-        raw_records(spark, root), read_table(spark, root, "curated_assets"),
+        raw_records(spark, root) if raw is None else raw, read_table(spark, root, "curated_assets"),
         read_table(spark, root, "curated_platforms"), read_table(spark, root, "asset_mappings"))
 
 
@@ -527,22 +546,34 @@ def single_file_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
+def _drain_landing(spark: SparkSession, root: str, run: str) -> None:
+    """Land all extracted records that wait as a stream; with the folder of an earlier run it goes on from there."""
+    query = landing_stream.start_landing_stream(
+        spark, single_file_glob(f"{root}/extracted_records.parquet"), target=f"{run}/raw", work=f"{run}/work",
+        checkpoint=f"{run}/checkpoint", load_time=LOAD_TIME, default_batch_id=DEFAULT_BATCH_ID,
+        base_raw=raw_records(spark, root))
+    query.awaitTermination()
+
+
 def stream_landing(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Land the extracted records as a stream (drained with an available-now trigger); returns the appended rows.
 
     With the ``run`` folder of an earlier call the stream goes on where that one stopped.
     """
     run = run or work_dir(spark, "stream_landing")
-    query = landing_stream.start_landing_stream(
-        spark, single_file_glob(f"{root}/extracted_records.parquet"), target=f"{run}/raw", work=f"{run}/work",
-        checkpoint=f"{run}/checkpoint", load_time=LOAD_TIME, default_batch_id=DEFAULT_BATCH_ID,
-        base_raw=raw_records(spark, root))
-    query.awaitTermination()
+    _drain_landing(spark, root, run)
     return L.read_landed(spark, f"{run}/raw").select(
         "id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "batch_id", "is_valid",
         "payload")
 
 
+def stream_landing_summaries(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Run summaries that the landing stream writes per micro-batch, added up once it is drained."""
+    run = run or work_dir(spark, "stream_landing_summaries")
+    _drain_landing(spark, root, run)
+    return R.total_run_summary(spark.read.parquet(f"{run}/work/run_summary"))
+
+
 def stream_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
     """Rebuild the daily candle mart from a stream over the raw table; returns the newest mart version."""
     run = run or work_dir(spark, "stream_refresh")

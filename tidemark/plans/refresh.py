@@ -10,6 +10,7 @@ entity feeds, so an incremental refresh rebuilds only those.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -20,6 +21,7 @@ from tidemark.operators import quality as Q
 from tidemark.operators.rollup import ohlc_daily_rollup
 from tidemark.plans import marts as M
 from tidemark.plans import staging as S
+from tidemark.streaming.paths import move
 
 
 # Marts that pass their staging model through unchanged share its declared checks.
@@ -97,14 +99,16 @@ DEPENDS: dict[str, tuple[str, ...]] = {
 PARALLEL_JOBS = 8
 
 
-def _closure(names: Iterable[str]) -> list[str]:
+def _closure(names: Iterable[str], given: Iterable[str] = ()) -> list[str]:
+    """The models and all that they are built from, except what is given."""
     out: list[str] = []
 
     def visit(n: str) -> None:
+        if n in given or n in out:
+            return
         for d in DEPENDS.get(n, ()):
             visit(d)
-        if n not in out:
-            out.append(n)
+        out.append(n)
 
     for n in names:
         visit(n)
@@ -129,31 +133,39 @@ def check_report(models: dict[str, DataFrame]) -> DataFrame:
     return spark.createDataFrame(rows, "model string, check string, failures bigint")
 
 
-def refresh(builders: dict[str, Builder], run_dir: str, only: Iterable[str] | None = None) -> DataFrame:
-    """Write the selected models in full under ``run_dir``, check them, and write the report beside them.
+def models_fed_by(entities: Iterable[tuple[str, str]]) -> list[str]:
+    """The models that the given (source, entity) pairs feed."""
+    return list(dict.fromkeys(name for pair in entities for name in MARTS_BY_ENTITY.get(pair, ())))
 
-    Models are published in dependency waves, the models of a wave concurrently; each model reads its
-    upstream models from their published Parquet tables. Returns the check report (read back from where it
-    was written).
+
+def refresh(builders: dict[str, Builder], run_dir: str, only: Iterable[str] | None = None,
+            given: dict[str, DataFrame] | None = None) -> DataFrame:
+    """Build the selected models in full, check them, and publish them with the report as the new folder ``run_dir``.
+
+    Models are built in dependency waves, the models of a wave concurrently; each model reads its upstream models
+    from their stored tables. ``given`` holds upstream models that are stored already. All is built in a folder
+    beside ``run_dir`` that takes its name at the end, so no mart is seen without its report. Returns the report.
     """
+    building = f"{run_dir}.building-{uuid.uuid4().hex}"
     wanted = list(builders) if only is None else [n for n in builders if n in set(only)]
-    todo = _closure(wanted)
-    published: dict[str, DataFrame] = {}
+    published: dict[str, DataFrame] = dict(given or {})
+    todo = _closure(wanted, published)
 
     def get(name: str) -> DataFrame:
         return published[name]
 
     def build(name: str) -> tuple[str, DataFrame]:
         df = builders[name](get)
-        df.write.mode("overwrite").parquet(f"{run_dir}/{name}")
-        return name, df.sparkSession.read.parquet(f"{run_dir}/{name}")
+        df.write.parquet(f"{building}/{name}")
+        return name, df.sparkSession.read.parquet(f"{building}/{name}")
 
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
-        while len(published) < len(todo):
+        while any(n not in published for n in todo):
             wave = [n for n in todo if n not in published and all(d in published for d in DEPENDS.get(n, ()))]
             for name, df in pool.map(build, wave):
                 published[name] = df
     report = check_report({n: published[n] for n in wanted if checks_of(n)})
     spark = next(iter(published.values())).sparkSession
-    report.write.mode("overwrite").parquet(f"{run_dir}/_check_report")
+    report.write.parquet(f"{building}/_check_report")
+    move(spark, building, run_dir)
     return spark.read.parquet(f"{run_dir}/_check_report").select("model", "check", F.col("failures"))

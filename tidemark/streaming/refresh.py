@@ -22,8 +22,8 @@ from tidemark.functions.json import parse, text
 from tidemark.operators import quality as Q
 from tidemark.operators.rollup import ohlc_daily_rollup
 from tidemark.plans import staging as S
-from tidemark.plans.refresh import MARTS_BY_ENTITY, refresh
-from tidemark.streaming.paths import child_names, committed
+from tidemark.plans.refresh import models_fed_by, refresh
+from tidemark.streaming.paths import child_names, committed, exists
 
 CANDLE_ENTITY = ("coingecko", "coins_ohlc")
 GROUP = ["coin_id", "vs_currency", "_day"]
@@ -78,29 +78,9 @@ def entities_with_valid_rows(batch: DataFrame) -> list[tuple[str, str]]:
     return [(r["source"], r["entity"]) for r in rows]
 
 
-def models_to_rebuild(entities: list[tuple[str, str]]) -> list[str]:
-    """Models fed by the given entities, except the daily candle mart (rebuilt incrementally)."""
-    names: list[str] = []
-    for pair in entities:
-        for name in MARTS_BY_ENTITY.get(pair, ()):
-            if name != "mart_ohlc_candles" and name not in names:
-                names.append(name)
-    return names
-
-
-def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_root: str,
-                        builders_loader=None, models_root: str | None = None) -> None:
-    """Rebuild what this micro-batch's valid rows feed and publish new versions with their check reports.
-
-    The daily candle groups the batch touches are rebuilt incrementally under ``mart_root``; when
-    ``builders_loader`` and ``models_root`` are given, the other models fed by the batch's entities are
-    rebuilt in full under ``models_root/version=<batch id>`` with their check report beside them.
-    """
+def refresh_candles(batch: DataFrame, epoch_id: int, raw_loader, mart_root: str) -> None:
+    """Publish a version of the daily candle mart in which the days that the micro-batch touches are rebuilt."""
     spark = batch.sparkSession
-    if builders_loader is not None and models_root is not None:
-        names = models_to_rebuild(entities_with_valid_rows(batch))
-        if names:
-            refresh(builders_loader(), f"{models_root}/version={epoch_id}", only=names)
     days = affected_days(batch)
     days_path = f"{mart_root}/_affected/epoch={epoch_id}"
     days.write.mode("overwrite").parquet(days_path)
@@ -122,6 +102,26 @@ def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_roo
         "overwrite").parquet(f"{mart_root}/_check_reports/version={epoch_id}")
 
 
+def refresh_micro_batch(batch: DataFrame, epoch_id: int, *, raw_loader, mart_root: str,
+                        builders_loader=None, models_root: str | None = None) -> None:
+    """Rebuild what this micro-batch's valid rows feed and publish new versions with their check reports.
+
+    The daily candle groups the batch touches are rebuilt incrementally under ``mart_root``; when
+    ``builders_loader`` and ``models_root`` are given, the other models fed by the batch's entities are
+    rebuilt under ``models_root/version=<batch id>`` with their check report beside them. Those that need daily
+    candles read the mart just published. A version that an earlier try has published stays.
+    """
+    spark = batch.sparkSession
+    refresh_candles(batch, epoch_id, raw_loader, mart_root)
+    if builders_loader is None or models_root is None or exists(spark, f"{models_root}/version={epoch_id}"):
+        return
+    names = [n for n in models_fed_by(entities_with_valid_rows(batch)) if n != "mart_ohlc_candles"]
+    candles = latest_version(spark, mart_root)
+    if names:
+        refresh(builders_loader(), f"{models_root}/version={epoch_id}", only=names,
+                given={"mart_ohlc_candles": spark.read.parquet(candles)} if candles else None)
+
+
 def start_refresh_stream(spark: SparkSession, raw_source: str, *, raw_loader, mart_root: str, checkpoint: str,
                          raw_schema: str, max_files_per_trigger: int | None = None,
                          available_now: bool = True, builders_loader=None,
