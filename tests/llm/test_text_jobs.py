@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -187,15 +188,44 @@ def test_language_and_quality_learn_from_labels(spark, docs, empty):
     assert 0 <= text_quality.fit(nothing).scorer()("some text")[0] <= 1
 
 
-def test_language_model_beats_single_words_and_sums_to_one(docs, empty):
+def test_language_model_counts_tokens(docs, empty):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, lambda i: i is not None and i != 9).collect()}
     tokens = [w for i, t in ROWS if i not in (None, 9) for w in [*(t or "").lower().split(), ""]]
     assert rows[9]["train_tokens"] == len(tokens) and rows[9]["n_tokens"] == 30_001
     assert rows[4]["n_tokens"] == 1
     assert language_model.score_texts(empty, lambda i: True).count() == 0
 
-    words = {b"": 0, b"a": 1, b"b": 2}
-    model = language_model.build(words, np.array([2.0, 5.0, 3.0]), np.array([0.2, 0.5, 0.3]), {(1, 2): 3, (2, 1): 2, (1, 2, 1): 2})
-    for context in ([], [1], [1, 2], [2]):
-        after = [10 ** (model.known_sequence([*context, w]) - model.known_sequence(context)) for w in range(3)]
-        assert sum(after) == pytest.approx(1)
+
+def test_language_model_knows_every_repeated_sequence(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "SHARE_TOKENS", 5_000)
+    common = _prose(4, 60_000)
+    # The rare words make up less than one in ten thousand tokens.
+    texts = [(1, common), (2, "amber kite drifts"), (3, "amber kite drifts"), (4, "amber kite"), (5, "amber kite drifts"),
+             (6, "drifts kite amber"), (7, "river amber kite unseen")]
+    rows = {r["doc_id"]: r for r in language_model.score_texts(
+        spark.createDataFrame(texts, "doc_id long, text string").repartition(4), lambda i: i < 5).collect()}
+
+    counts = Counter()
+    for text in (t.split() + [""] for i, t in texts if i < 5):
+        counts.update(tuple(text[i:i + n]) for n in (1, 2, 3) for i in range(len(text) - n + 1))
+    vocabulary = [g[0] for g in counts if len(g) == 1]
+    total = sum(counts[w,] for w in vocabulary)
+    following = defaultdict(list)
+    for sequence, n in counts.items():
+        if n >= 2:
+            following[sequence[:-1]].append(n - 0.5)
+
+    def probability(context, word):
+        if not context:
+            return (counts[word,] + 0.5) / (total + 0.5 * (len(vocabulary) + 1))
+        seen, n = counts[context], counts[*context, word]
+        shorter = probability(context[1:], word)
+        return (1 - sum(following[context]) / seen) * shorter + (n - 0.5 if n >= 2 else 0) / seen if seen else shorter
+
+    for context in [(), ("amber",), ("amber", "kite"), ("kite", "drifts"), ("river", "amber"), ("river", "stone")]:
+        assert sum(probability(context, w) for w in [*vocabulary, "unseen"]) == pytest.approx(1)
+    for i, text in texts:
+        words = text.split() + [""]
+        expected = sum(np.log10(probability(tuple(words[max(0, at - 2):at]), word)) for at, word in enumerate(words))
+        assert rows[i]["score"] == pytest.approx(expected)
+    assert rows[5]["score"] > rows[5]["base_score"] + 5 and rows[6]["score"] < rows[5]["score"] - 5

@@ -1,11 +1,16 @@
 """Scoring texts with an n-gram model that is trained on the same corpus.
 
 Words are runs of anything but ASCII white space, in lower case; every text ends with one end token. The probability
-of a single word comes from its count among all training tokens, joined to each block of documents, as the vocabulary
-grows with the corpus. Sequences of two and three words enter the model when they make up at least ``NGRAM_SHARE`` of
-all tokens, which bounds their number. They form an automaton: a state is the longest known context, an arc takes the
-next word at its discounted probability, and a failure arc leads to the next shorter context at the backoff weight.
-One pass over a text from left to right carries the state and adds up the logarithms.
+of a single word comes from its count among all training tokens. Every sequence of two and three words that occurs at
+least ``LEAST`` times in training is in the model, so the model grows with the corpus and is never in one place.
+
+The model is an automaton: a state is a context of up to two words, an arc takes the next word of a known sequence at
+its discounted probability, and a failure arc leads to the next shorter context at the backoff weight. Each block of
+documents gets the part of the automaton that its own texts can reach. The state depends on the last two words only, so
+all positions of a block are scored at once.
+
+Sequences are told apart by 63-bit hashes. The hashes of all blocks are dealt into shares of bounded size, where equal
+ones meet and their counts are added up; the sums go back to the blocks.
 
 A null or empty text is scored as its end token alone. Documents without an id are scored but never trained on.
 """
@@ -13,146 +18,173 @@ A null or empty text is scored as its end token alone. Documents without an id a
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import zstandard
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.shingles import window_hashes, word_hashes
 from tidemark.llm.texts import LOWER_ASCII
 from tidemark.llm.word_blocks import SCHEMA, unpack_numbers, unpack_words, word_blocks
 from tidemark.session import work_dir
 
 END = b""
-WORD_SHARE = 1e-4
-NGRAM_SHARE = 2e-6
+LEAST = 2
 DISCOUNT = 0.5
 ORDER = 3
+SHARE_TOKENS = 2_000_000
 
+DEALT = "block long, share long, keys binary, times binary"
+SUMS = "block long, share long, sums binary, tokens long, words long"
 
-@dataclass
-class Backoff:
-    """The automaton. States are numbers, 0 is the empty context; an arc is keyed by state * size + word."""
-
-    words: dict[bytes, int]
-    arcs: dict[int, tuple[float, int]] = field(default_factory=dict)
-    failure: list[int] = field(default_factory=lambda: [0])
-    backoff: list[float] = field(default_factory=lambda: [0.0])
-
-    def known_sequence(self, words: list[int]) -> float:
-        """Log10 probability of the words that have a number; others (-1) only end the context and add nothing else."""
-        arcs, failure, backoff, size = self.arcs, self.failure, self.backoff, len(self.words)
-        state, total = 0, 0.0
-        for word in words:
-            if word < 0:
-                while state:
-                    total += backoff[state]
-                    state = failure[state]
-                continue
-            arc = arcs.get(state * size + word)
-            while arc is None:
-                total += backoff[state]
-                state = failure[state]
-                arc = arcs.get(state * size + word)
-            total += arc[0]
-            state = arc[1]
-        return total
-
-
-def build(words: dict[bytes, int], counts: np.ndarray, probabilities: np.ndarray,
-          ngrams: dict[tuple[int, ...], int]) -> Backoff:
-    """The automaton of the numbered words, their counts and probabilities, and the counts of longer sequences."""
-    model = Backoff(words)
-    size = len(words)
-    states: dict[tuple[int, ...], int] = {(): 0}
-    known = {(w,): float(p) for w, p in enumerate(probabilities)}
-    count_of = {(w,): int(c) for w, c in enumerate(counts)} | ngrams
-    following: dict[tuple[int, ...], list[tuple[int, ...]]] = {}
-    for ngram in sorted(ngrams, key=lambda g: (len(g), g)):
-        known[ngram] = (ngrams[ngram] - DISCOUNT) / count_of[ngram[:-1]]
-        following.setdefault(ngram[:-1], []).append(ngram)
-    for context in sorted(following, key=lambda c: (len(c), c)):
-        states[context] = len(states)
-        shorter = context[1:]
-        while shorter not in states:
-            shorter = shorter[1:]
-        own = sum(known[g] for g in following[context])
-        below = sum(known[g[1:]] for g in following[context])
-        model.failure.append(states[shorter])
-        model.backoff.append(float(np.log10(max(1 - own, 1e-12) / max(1 - below, 1e-12))))
-    for ngram, probability in known.items():
-        if ngram[:-1] in states:
-            after = ngram
-            while after not in states:
-                after = after[1:]
-            model.arcs[states[ngram[:-1]] * size + ngram[-1]] = (float(np.log10(probability)), states[after])
-    return model
-
-
-def _training_tokens(row: dict, in_training: Callable[[int | None], bool]) -> np.ndarray:
-    chosen = np.array([in_training(doc_id) for doc_id in row["doc_ids"]], bool)
-    return unpack_numbers(row["numbers"])[np.repeat(chosen, row["lengths"])]
-
-
-def _count_words(in_training: Callable[[int | None], bool]):
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                words = unpack_words(row["words"])
-                n = len(words)
-                times = np.bincount(_training_tokens(row, in_training), minlength=n)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["block"]] * n, pa.int64()), pa.array(np.arange(n, dtype=np.int32)),
-                     pa.array(words, pa.binary()), pa.array(times)], names=["block", "number", "word", "times"])
 
-    return count
+def _pack(values: np.ndarray) -> bytes:
+    """Compressed 64-bit numbers; bytes of equal weight lie together."""
+    planes = values.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(planes).tobytes())
+
+
+def _unpack(packed: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.ZstdDecompressor().decompress(packed), np.uint8).reshape(8, -1)
+    return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
-def _count_ngrams(in_training, words: dict[bytes, int], known: np.ndarray, order: int):
-    """Sequences of ``order`` numbered words whose beginning and end, one word shorter, are both ``known``."""
-    size = len(words)
+class Sequences:
+    """The distinct sequences of one to ``ORDER`` words in a block of documents.
 
+    By length of sequence, less one: ``keys`` has their hashes, odd for single words and even for others; ``at`` has for
+    every position the number of the sequence that ends there, or -1 where the text is too short; ``last`` has for every
+    sequence a position where it ends.
+    """
+
+    def __init__(self, row: dict):
+        self.doc_ids, self.lengths = row["doc_ids"], np.array(row["lengths"], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        words, numbers = word_hashes(unpack_words(row["words"])), unpack_numbers(row["numbers"])
+        hashes, place = words[numbers], np.arange(len(numbers)) - np.repeat(self.starts, self.lengths)
+        self.keys, self.at, self.last = [words | np.uint64(1)], [numbers], [None]
+        for size in range(2, ORDER + 1):
+            ends = np.flatnonzero(place >= size - 1)
+            keys, first, number = np.unique(window_hashes(hashes, size)[ends - size + 1] & ~np.uint64(1),
+                                            return_index=True, return_inverse=True)
+            at = np.full(len(numbers), -1, np.int32)
+            at[ends] = number
+            self.keys.append(keys)
+            self.at.append(at)
+            self.last.append(ends[first])
+
+    def by_length(self, values: np.ndarray) -> list[np.ndarray]:
+        """Divides values of all sequences, or of all but the longest, by length of sequence."""
+        return np.split(values, np.cumsum([len(k) for k in self.keys])[:-1])
+
+    def contexts(self, totals: list[np.ndarray]) -> np.ndarray:
+        """Which sequences, of all but the longest, may be contexts of known sequences."""
+        return np.concatenate(totals[:-1]) >= LEAST
+
+
+def _deal(block: int, keys: np.ndarray, times: np.ndarray, shares: int) -> pa.Table:
+    """Keys and their counts, one row per share. A share is a range of keys."""
+    order = np.argsort(keys)
+    keys, times = keys[order], times[order]
+    found, starts = np.unique(((keys >> np.uint64(32)) * np.uint64(shares)) >> np.uint64(32), return_index=True)
+    slices = [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
+    return pa.table({"block": pa.array([block] * len(found), pa.int64()), "share": pa.array(found.astype(np.int64)),
+                     "keys": pa.array([_pack(np.diff(keys[s], prepend=np.uint64(0))) for s in slices], pa.binary()),
+                     "times": pa.array([_pack(times[s]) for s in slices], pa.binary())})
+
+
+def _add_up(share: pa.Table) -> pa.Table:
+    """Replaces the counts of each row by those of all rows, doubled, and one more where a key is first met.
+
+    ``tokens`` and ``words`` sum up the single words that are first met in a row and occur at all.
+    """
+    keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in share.column("keys").to_pylist()]
+    times = np.concatenate([_unpack(t) for t in share.column("times").to_pylist()]).astype(np.int64)
+    distinct, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    totals = np.zeros(len(distinct), np.int64)
+    np.add.at(totals, number, times)
+    sums = 2 * totals[number]
+    sums[first] += 1
+    single = np.zeros(len(sums), np.int64)
+    single[first] = np.where(distinct & np.uint64(1), totals, 0)
+    cuts = np.cumsum([len(k) for k in keys])[:-1]
+    singles = np.split(single, cuts)
+    return pa.table({"block": share.column("block"), "share": share.column("share"),
+                     "sums": pa.array([_pack(s) for s in np.split(sums, cuts)], pa.binary()),
+                     "tokens": pa.array([int(s.sum()) for s in singles], pa.int64()),
+                     "words": pa.array([int(np.count_nonzero(s)) for s in singles], pa.int64())})
+
+
+def _sums(keys: np.ndarray, rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The sums that came back for the keys of a block, and which keys were first met there."""
+    sums = np.zeros(len(keys), np.int64)
+    parts = [_unpack(r["sums"]) for r in sorted(rows, key=lambda r: r["share"])]
+    sums[np.argsort(keys)] = np.concatenate([*parts, np.empty(0, np.uint64)]).astype(np.int64)
+    return sums >> 1, (sums & 1).astype(bool)
+
+
+def _count_sequences(in_training: Callable[[int | None], bool], shares: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                number = np.array([words.get(w, -1) for w in unpack_words(row["words"])], np.int64)
-                tokens = number[_training_tokens(row, in_training)]
-                end = words.get(END, -2)
-                keys = tokens[:max(len(tokens) - order + 1, 0)]
-                good = keys >= 0
-                for place in range(1, order):
-                    # No sequence goes on after the end of a text.
-                    good &= tokens[place - 1:place - 1 + len(keys)] != end
-                    good &= tokens[place:place + len(keys)] >= 0
-                    keys = keys * size + tokens[place:place + len(keys)]
-                keys = keys[good]
-                if order > 2:
-                    keys = keys[np.isin(keys // size, known) & np.isin(keys % size ** (order - 1), known)]
-                keys, times = np.unique(keys, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(times)], names=["ngram", "times"])
+                found = Sequences(row)
+                chosen = np.repeat(np.array([in_training(i) for i in found.doc_ids], bool), found.lengths)
+                times = [np.bincount(at[chosen & (at >= 0)], minlength=len(keys))
+                         for at, keys in zip(found.at, found.keys)]
+                yield from _deal(row["block"], np.concatenate(found.keys), np.concatenate(times), shares).to_batches()
+
+    return count
+
+
+def _count_after_contexts(shares: int):
+    """Twice the discounted count of the known sequences that go on from each context."""
+    def count(block: pa.Table, totals: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        found = Sequences(row)
+        sums, first = _sums(np.concatenate(found.keys), totals.to_pylist())
+        totals, first = found.by_length(sums), found.by_length(first)
+        after = []
+        for n in range(1, ORDER):
+            # Each sequence of the corpus is counted in one block.
+            own = first[n] & (totals[n] >= LEAST)
+            counts = np.zeros(len(found.keys[n - 1]), np.int64)
+            np.add.at(counts, found.at[n - 1][found.last[n][own] - 1], 2 * totals[n][own] - int(2 * DISCOUNT))
+            after.append(counts)
+        may = found.contexts(totals)
+        return _deal(row["block"], np.concatenate(found.keys[:-1])[may], np.concatenate(after)[may], shares)
 
     return count
 
 
-def _score(model: Backoff, total: int, distinct: int):
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        times = np.zeros(counts.num_rows, np.int64)
-        times[counts.column("number").to_numpy()] = counts.column("total").to_numpy()
-        single = np.log10((times + 0.5) / (total + 0.5 * (distinct + 1)))
-        out = []
-        for row in block.to_pylist():
-            number = np.array([model.words.get(w, -1) for w in unpack_words(row["words"])], np.int64)
-            at, start = unpack_numbers(row["numbers"]), 0
-            for doc_id, length in zip(row["doc_ids"], row["lengths"]):
-                own = at[start:start + length]
-                start += length
-                known, logs = number[own], single[own]
-                sequence = model.known_sequence(known.tolist()) + float(logs[known < 0].sum())
-                out.append((doc_id, length, int((times[own] > 0).sum()), total, float(logs.sum()), sequence))
-        names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        types = [pa.int64()] * 4 + [pa.float64()] * 2
-        return pa.table([pa.array(c, t) for c, t in zip(list(zip(*out)) or [[]] * 6, types)], names=names)
+def _score(total: int, distinct: int):
+    def score(block: pa.Table, sums: pa.Table) -> pa.Table:
+        found, sums = Sequences(block.to_pylist()[0]), sums.to_pylist()
+        totals = found.by_length(_sums(np.concatenate(found.keys), [r for r in sums if not r["after"]])[0])
+        may = found.contexts(totals)
+        after = np.zeros(len(may), np.int64)
+        after[may] = _sums(np.concatenate(found.keys[:-1])[may], [r for r in sums if r["after"]])[0]
+        after = found.by_length(after)
+
+        arcs = (totals[0] + 0.5) / (total + 0.5 * (distinct + 1))
+        logs = single = np.log10(arcs)[found.at[0]]
+        for n in range(1, ORDER):
+            backoff = 1 - after[n - 1] / np.maximum(2 * totals[n - 1], 1)
+            last, known = found.last[n], totals[n] >= LEAST
+            context = found.at[n - 1][last - 1]
+            # A sequence that is not known has the probability that its failure arc leads to.
+            arcs = (backoff[context] * arcs[found.at[n - 1][last]]
+                    + np.where(known, totals[n] - DISCOUNT, 0) / np.maximum(totals[n - 1][context], 1))
+            logs = np.where(found.at[n] >= 0, np.log10(arcs)[found.at[n]] if len(arcs) else 0, logs)
+
+        def by_text(values: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(values, found.starts)
+
+        return pa.table({"doc_id": pa.array(found.doc_ids, pa.int64()), "n_tokens": found.lengths,
+                         "n_known": by_text((totals[0] > 0)[found.at[0]].astype(np.int64)),
+                         "train_tokens": np.full(len(found.lengths), total, np.int64),
+                         "base_score": by_text(single), "score": by_text(logs)})
 
     return score
 
@@ -164,39 +196,21 @@ def score_texts(docs: DataFrame, in_training: Callable[[int | None], bool]) -> D
     """
     spark = docs.sparkSession
     path = work_dir(spark, "language_model")
-    word_blocks(docs, lambda: lambda text: [*text.encode().translate(LOWER_ASCII).split(), END]).write.parquet(
-        f"{path}/blocks")
+    (word_blocks(docs, lambda: lambda text: [*text.encode().translate(LOWER_ASCII).split(), END])
+     .withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks"))
     blocks = spark.read.schema(SCHEMA).parquet(f"{path}/blocks")
-
-    by_word = Window.partitionBy("word")
-    first = F.row_number().over(by_word.orderBy("block")) == 1
-    (blocks.mapInArrow(_count_words(in_training), "block long, number int, word binary, times long")
-     .select("block", "number", F.sum("times").over(by_word).alias("total"), F.when(first, F.col("word")).alias("word"))
-     .write.parquet(f"{path}/counts"))
-    counts = spark.read.schema("block long, number int, total long, word binary").parquet(f"{path}/counts")
-    vocabulary = counts.where(F.col("word").isNotNull() & (F.col("total") > 0)).select("word", "total")
-    sums = vocabulary.agg(F.coalesce(F.sum("total"), F.lit(0)).alias("tokens"), F.count("*").alias("distinct")).first()
-    total, distinct = sums["tokens"], sums["distinct"]
-
-    frequent = sorted((bytes(r["word"]), r["total"]) for r in
-                      vocabulary.where(F.col("total") >= WORD_SHARE * total).collect())
-    words = {word: i for i, (word, _) in enumerate(frequent)}
-    word_counts = np.array([n for _, n in frequent], float)
-    ngrams: dict[tuple[int, ...], int] = {}
-    known = np.empty(0, np.int64)
-    for order in range(2, ORDER + 1):
-        found = (blocks.mapInArrow(_count_ngrams(in_training, words, known, order), "ngram long, times long")
-                 .groupBy("ngram").agg(F.sum("times").alias("times"))
-                 .where(F.col("times") >= max(2, NGRAM_SHARE * total)).collect())
-        known = np.sort(np.array([r["ngram"] for r in found], np.int64))
-        for r in found:
-            parts, key = [], r["ngram"]
-            for _ in range(order):
-                key, word = divmod(key, len(words))
-                parts.append(word)
-            ngrams[tuple(reversed(parts))] = r["times"]
-    model = build(words, word_counts, (word_counts + 0.5) / (total + 0.5 * (distinct + 1)), ngrams)
-
-    return blocks.groupBy("block").cogroup(counts.select("block", "number", "total").groupBy("block")).applyInArrow(
-        _score(model, total, distinct),
+    positions = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n").alias("n")).first()["n"] or 0
+    shares = 1 + positions // SHARE_TOKENS
+
+    (blocks.mapInArrow(_count_sequences(in_training, shares), DEALT).groupBy("share").applyInArrow(_add_up, SUMS)
+     .write.parquet(f"{path}/totals"))
+    totals = spark.read.schema(SUMS).parquet(f"{path}/totals")
+    sums = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
+                      F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
+    after = (blocks.groupBy("block").cogroup(totals.select("block", "share", "sums").groupBy("block"))
+             .applyInArrow(_count_after_contexts(shares), DEALT).groupBy("share").applyInArrow(_add_up, SUMS))
+    both = (totals.select("block", "share", "sums", F.lit(False).alias("after"))
+            .union(after.select("block", "share", "sums", F.lit(True))))
+    return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(
+        _score(sums["tokens"], sums["words"]),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
