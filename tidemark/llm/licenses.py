@@ -25,7 +25,27 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-# Wording of licence notices, with a label that says more than the phrases do.
+_BSD_OPENING = """
+    redistribution and use in source and binary forms with or without modification are permitted provided that the
+    following conditions are met
+    {1} redistributions of source code must retain the above copyright notice this list of conditions and the
+    following disclaimer
+    {1} redistributions in binary form must reproduce the above copyright notice this list of conditions and the
+    following disclaimer in the documentation and or other materials provided with the distribution """
+_BSD_ADVERTISING = """
+    {1} all advertising materials mentioning features or use of this software must display the following
+    acknowledgement this product includes software developed by {20} """
+_BSD_ENDORSEMENT = """
+    {1} neither the name of {20} nor the names of {2} contributors may be used to endorse or promote products derived
+    from this software without specific prior written permission """
+_BSD_DISCLAIMER = """
+    this software is provided by {20} as is and any express or implied warranties including but not limited to the
+    implied warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall {20} be
+    liable for any direct indirect incidental special exemplary or consequential damages including but not limited to
+    procurement of substitute goods or services loss of use data or profits or business interruption however caused and
+    on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in
+    any way out of the use of this software even if advised of the possibility of such damage"""
+# The whole wording of licence notices, with a label that says more than the phrases do.
 TEMPLATES = {
     "gnu general public license [as published by the free software foundation] [either] version 3": "gpl-3.0",
     "gnu general public license [as published by the free software foundation] [either] version 2": "gpl-2.0",
@@ -34,14 +54,30 @@ TEMPLATES = {
     "cc by sa {1} 0": "cc-by-sa",
     "cc by nd {1} 0": "cc-by-nd",
     "released under [the terms of] the mit license": "mit-notice",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software "
-    "[and associated documentation files] {4} to deal in the software without restriction": "mit-text",
-    "redistribution and use in source and binary forms with or without modification are permitted "
-    "[provided that the following conditions are met]": "bsd-text",
-    "licensed under the apache license version 2 0 the license [you may not use this file except in compliance "
-    "with the license]": "apache-2.0-header",
-    "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-    "public license": "gpl-header",
+    """permission is hereby granted free of charge to any person obtaining a copy of this software and associated
+    documentation files the software to deal in the software without restriction including without limitation the rights
+    to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to
+    whom the software is furnished to do so subject to the following conditions
+    the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies
+    or substantial portions of the software
+    the software is provided as is without warranty of any kind express or implied including but not limited to the
+    warranties of merchantability fitness for a particular purpose and noninfringement in no event shall {20} be liable
+    for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of or in
+    connection with the software or the use or other dealings in the software""": "mit-text",
+    _BSD_OPENING + _BSD_DISCLAIMER: "bsd-2-clause-text",
+    _BSD_OPENING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER: "bsd-3-clause-text",
+    _BSD_OPENING + _BSD_ADVERTISING + _BSD_ENDORSEMENT + _BSD_DISCLAIMER: "bsd-4-clause-text",
+    """licensed under the apache license version 2 0 the license you may not use this file except in compliance with the
+    license you may obtain a copy of the license at {1} www apache org licenses license 2 0 {1}
+    unless required by applicable law or agreed to in writing software distributed under the license is distributed on an
+    as is basis without warranties or conditions of any kind either express or implied see the license for the specific
+    language governing permissions and limitations under the license""": "apache-2.0-header",
+    """this program is free software you can redistribute it and or modify it under the terms of the gnu general public
+    license as published by the free software foundation either version {1} of the license or at your option any later
+    version
+    this program is distributed in the hope that it will be useful but without any warranty without even the implied
+    warranty of merchantability or fitness for a particular purpose see the gnu general public license for more details
+    you should have received a copy of the gnu general public license along with this program""": "gpl-header",
 }
 
 _WORD_BYTES = bytes(b if b >= 0x80 or chr(b).isalnum() else 0x20 for b in range(256))
@@ -70,7 +106,7 @@ class TemplateAutomaton:
                 ends = [self._add(part.encode(), ends)]
         self.accepting = set(ends)
         # The words before any markup, by which a text is searched for places to start.
-        self.opening = regex.split(r"\s*[\[{]", template, maxsplit=1)[0].encode()
+        self.opening = b" ".join(regex.split(r"[\[{]", template, maxsplit=1)[0].encode().split())
 
     def _add(self, word: object, after: list[int]) -> int:
         state = len(self.words)
