@@ -151,6 +151,26 @@ def test_a_group_beyond_a_cell_is_compared_in_parts(spark, monkeypatch):
     assert {r["component_id"] for r in rows} == {0}
 
 
+def test_a_group_of_long_documents_is_divided_by_its_shingles(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 10_000)
+    found = spark.range(200).selectExpr("id", "0L as component")
+    signed = spark.range(200).selectExpr("id as doc_id", "500L as n_shingles")
+    cells = defaultdict(set)
+    for row in near_duplicates._groups_in_cells(found, signed).collect():
+        cells[row["cell"]].add(row["doc_id"])
+    assert max(map(len, cells.values())) * 500 < 4 * 10_000
+    assert len({(a, b) for own in cells.values() for a in own for b in own}) == 200 * 200
+
+    words = _prose(8, 300).split()
+    texts = [(i, " ".join(words[:i] + ["changed"] + words[i + 1:])) for i in range(60)]
+    monkeypatch.setattr(near_duplicates, "CELL_SHINGLES", 3_000)
+    rows = near_duplicates.near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")).collect()
+    assert {r["component_id"] for r in rows} == {0}
+
+    table = near_duplicates._bit_table([np.arange(100_000, dtype=np.uint64)] + [np.arange(10, dtype=np.uint64)] * 1_000)
+    assert table.nbytes < 8 * 110_000
+
+
 def test_licence_templates_take_optional_and_replaceable_words(docs, empty):
     automaton = licenses.TemplateAutomaton("this work [by {2}] is free")
     cases = {"this work is free": True, "this work by a b is free": True, "this work by a b c is free": False,

@@ -14,8 +14,9 @@ cent are linked, whatever their order, size or number. It goes from cheap, wide
 5. What is connected so far forms groups that no similar pair crosses. Within each group the same traversal compares
    the documents' full sets.
 
-A group that is larger than ``CELL`` is dealt into parts, and each pair of parts is compared by itself, so no task
-holds an unbounded group.
+A group with more than ``CELL`` members or ``CELL_SHINGLES`` shingles is dealt into parts, and each pair of parts is
+compared by itself. A task holds the shingles of one pair of parts and never their texts, so its memory is bounded by
+these two numbers and the longest document.
 
 A text with fewer than five words is one shingle. Null and empty texts have none and are linked with nothing. Rows that
 repeat a ``doc_id`` count as one document. A row without ``doc_id`` takes the component of a document with an equal
@@ -43,6 +44,7 @@ SHINGLE_WORDS = 5
 SEGMENT = 256
 BITS = 512
 CELL = 20_000
+CELL_SHINGLES = 8_000_000  # of eight bytes each
 LEAF = 32
 SMALL_ROWS = 1_000_000  # of at most three numbers each
 COUNTERS = 1 << 20
@@ -299,37 +301,69 @@ def _join_at_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], names=["a", "b"])
 
 
+def _with_shingles(batches: Iterator[pa.RecordBatch], rows: int = 200) -> Iterator[pa.RecordBatch]:
+    """Replaces the texts by their sets of shingles, a few rows at a time."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            sets = [shingle_set(text) for text in part.column("text").to_pylist()]
+            ends = np.cumsum([0, *map(len, sets)])
+            # The ids are copied, as a slice would keep the texts of its batch.
+            narrow = {name: pa.array(part.column(name).to_numpy()) for name in ("component", "cell", "doc_id")}
+            yield pa.RecordBatch.from_pydict(
+                narrow | {"shingles": pa.LargeListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(sets)))})
+
+
+def _bit_table(sets: list[np.ndarray]) -> np.ndarray:
+    """Bitmaps of the sets, as rows of 64-bit words. The average set decides the width, so that the table takes less
+    room than the sets do, however long the longest is."""
+    width = 64 << int(np.ceil(sum(map(len, sets)) / len(sets) / 32)).bit_length()
+    table = np.zeros((len(sets), width // 8), np.uint8)
+    for row, own in zip(table, sets):
+        bits = np.zeros(width, bool)
+        bits[((own >> np.uint64(20)) & np.uint64(width - 1)).astype(np.int64)] = True
+        row[:] = np.packbits(bits)
+    return table.view(np.uint64)
+
+
 def _join_in_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between documents whose full sets are similar."""
-    for group in _groups(batches, ["component", "cell"]):
+    for group in _groups(_with_shingles(batches), ["component", "cell"]):
         ids = group.column("doc_id").to_numpy()
-        sets = [shingle_set(text) for column in group.column("text").chunks for text in column.to_pylist()]
+        sets = []
+        for column in group.column("shingles").chunks:
+            values, ends = column.values.to_numpy(), column.offsets.to_numpy()
+            sets += [values[a:b] for a, b in zip(ends, ends[1:])]
         sizes = np.array([len(s) for s in sets])
-        width = 64 << int(np.ceil(sizes.max() / 32)).bit_length()
-        bits = np.zeros((len(sets), width), bool)
-        for row, own in zip(bits, sets):
-            row[((own >> np.uint64(20)) & np.uint64(width - 1)).astype(np.int64)] = True
 
         def similar(i: int, j: int) -> bool:
             shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
             return 100 * shared >= SIMILAR * (sizes[i] + sizes[j] - shared)
 
-        links = tree_join(sizes, np.packbits(bits, axis=1).view(np.uint64), similar)
+        links = tree_join(sizes, _bit_table(sets), similar)
         yield _links([(int(ids[i]), int(ids[j])) for i, j in links])
 
 
 def _in_cells(rows: DataFrame) -> DataFrame:
-    """Adds ``cell`` to rows that know the size ``n`` of their group.
+    """Adds ``cell`` to rows that know the number of ``parts`` of their group.
 
-    It is 0 for all rows of a group of up to ``CELL``. A larger one has a cell for each pair of its parts, and a row
-    goes to the cells of its part.
+    It is 0 for all rows of a group of one part. A larger one has a cell for each pair of its parts, and a row goes to
+    the cells of its part.
     """
-    parts = F.ceil(F.col("n") / CELL).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    return (rows.withColumn("parts", parts).withColumn("part", part).withColumn("other", other)
+    return (rows.withColumn("part", part).withColumn("other", other)
             .withColumn("cell", F.least("part", "other") * F.col("parts") + F.greatest("part", "other"))
-            .drop("parts", "part", "other", "n"))
+            .drop("parts", "part", "other"))
+
+
+def _groups_in_cells(found: DataFrame, signed: DataFrame) -> DataFrame:
+    """The documents of each component with their cells, of which each has a bounded number of shingles."""
+    sizes = signed.join(_small_or_shuffled(found.withColumnRenamed("id", "doc_id")), "doc_id").groupBy(
+        "doc_id", "component").agg(F.sum("n_shingles").alias("size"))
+    group = Window.partitionBy("component")
+    parts = F.greatest(F.ceil(F.count("*").over(group) / CELL), F.ceil(F.sum("size").over(group) / CELL_SHINGLES))
+    return _in_cells(sizes.select("doc_id", "component", parts.cast("int").alias("parts")))
 
 
 def _small_or_shuffled(side: DataFrame) -> DataFrame:
@@ -348,14 +382,14 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = signed.join(sets, "set_id").where("doc_id <> first_id").select("doc_id").checkpoint()
     distinct = signed.where("doc_id is not null").join(_small_or_shuffled(copies), "doc_id", "left_anti")
     at_keys = distinct.select("doc_id", F.inline(F.arrays_zip(F.col("keys").alias("key"), F.col("segments").alias("segment"))))
-    meeting = _in_cells(at_keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1"))
+    meeting = _in_cells(at_keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1")
+                        .withColumn("parts", F.ceil(F.col("n") / CELL).cast("int")).drop("n"))
     by_segment = distinct.select("doc_id", F.posexplode(F.arrays_zip("sizes", "bitmaps")).alias("segment", "s")).select(
         "doc_id", "segment", F.col("s.sizes").alias("size"), F.col("s.bitmaps").alias("bitmap"))
     possible = (meeting.join(by_segment, ["doc_id", "segment"])
                 .repartition("key", "cell").sortWithinPartitions("key", "cell")
                 .mapInArrow(_join_at_keys, "a long, b long"))
-    groups = _in_cells(components(possible).select(
-        F.col("id").alias("doc_id"), "component", F.count("*").over(Window.partitionBy("component")).alias("n"))).checkpoint()
+    groups = _groups_in_cells(components(possible), signed.select("doc_id", "n_shingles")).checkpoint()
     links = (docs.select("doc_id", "text").join(_small_or_shuffled(groups), "doc_id")
              .repartition("component", "cell").sortWithinPartitions("component", "cell")
              .mapInArrow(_join_in_groups, "a long, b long"))
