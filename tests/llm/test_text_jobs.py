@@ -14,7 +14,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tidemark.llm import (byte_bpe, exact_duplicates, language, language_model, licenses, near_duplicates, packing,
-                          quality_rules, text_quality, token_counts)
+                          quality_rules, samples, text_quality, token_counts)
 
 WORDS = "river stone light carried over the quiet valley while morning birds sang above cold water and green hills".split()
 
@@ -247,6 +247,11 @@ def test_language_and_quality_learn_from_labels(spark, docs, empty):
     assert 0 <= text_quality.fit(nothing).scorer()("some text")[0] <= 1
 
 
+def test_a_sample_has_every_label(spark):
+    labelled = spark.range(2_400).selectExpr("id as doc_id", "concat('label ', id % 1200) as label")
+    assert samples.sample_per_label(labelled, "label", 5).select("label").distinct().count() == 1_200
+
+
 def test_language_model_counts_tokens(docs, empty):
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, lambda i: i is not None and i != 9).collect()}
     tokens = [w for i, t in ROWS if i not in (None, 9) for w in [*(t or "").lower().split(), ""]]

@@ -15,9 +15,9 @@ def sample_per_label(labelled: DataFrame, label: str, size: int) -> DataFrame:
     """About ``size`` rows of each value of ``label``, all rows where there are fewer.
 
     Rows are chosen by a hash of ``doc_id``, so the same table gives the same sample, and without sorting it. The
-    counts come from a scan of the label column alone. Values beyond the thousand commonest are left out.
+    counts come from a scan of the label column alone.
     """
-    counts = {r[label]: r["count"] for r in labelled.groupBy(label).count().orderBy(F.desc("count"), label).take(1000)}
+    counts = {r[label]: r["count"] for r in labelled.groupBy(label).count().collect()}
     if not counts:
         return labelled.limit(0)
     shares = {value: min(1.0, size / n) for value, n in counts.items()}
