@@ -12,7 +12,8 @@ import zlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import byte_bpe, language, language_model, licenses, near_duplicates, packing, quality_rules, text_quality
+from tidemark.llm import (byte_bpe, language, language_model, licenses, near_duplicates, packing, quality_rules,
+                          ranked_search, text_quality)
 from tidemark.llm import exact_duplicates as exact
 from tidemark.llm import token_counts as counting
 from tidemark.llm.samples import fold
@@ -88,3 +89,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the group of near duplicates that it belongs to."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"))
+
+
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that best match each benchmark item."""
+    docs, items = (read_table(spark, folder, t) for t in ("documents", "benchmark"))
+    return ranked_search.search(docs, items, k=20)
