@@ -47,7 +47,7 @@ def test_validation_flags_schema_breaches_and_leaves_unknown_entities_valid(spar
 def test_validation_error_kinds(spark):
     rows = [
         (1, "coingecko", "coins_ohlc", '{"coin_id": "c", "vs_currency": "usd", "days": "30", "interval": "4h", '
-                                       '"timestamp_ms": 1, "open": "NaN?", "high": "1.5", "low": 1, "close": null}',
+                                       '"timestamp_ms": 1, "open": "NaN?", "high": "1.5", "low": true, "close": null}',
          t(2026, 1, 1), t(2026, 1, 1), "k", None),
         (2, "coingecko", "global", '{"active_cryptocurrencies": 1.5, "markets": 2, "total_market_cap": {"usd": "x"}}',
          t(2026, 1, 1), None, "global", None),
@@ -105,10 +105,14 @@ def test_validation_error_report_lists_each_error(spark):
 
 
 def test_validation_agrees_with_landed_rows_for_recaptures(spark, sf001):
-    """A re-capture has the same content address as its landed row, so it must get the same validity."""
+    """A re-capture has the same content address as its landed row, so it must get the same validity.
+
+    Rows with a boolean are left out: most of them landed when booleans did not yet pass as numbers.
+    """
     from tidemark.sources.tables import raw_records, read_table
 
-    prepared = L.prepare(read_table(spark, sf001, "extracted_records"), "d").select(
+    batch = read_table(spark, sf001, "extracted_records").where(~F.col("payload").rlike(r":\s*(true|false)\b"))
+    prepared = L.prepare(batch, "d").select(
         "id", "is_valid", F.to_json("validation_errors").alias("errors"), "schema_name")
     landed = raw_records(spark, sf001).select(
         "id", F.col("is_valid").alias("landed_valid"), F.to_json("validation_errors").alias("landed_errors"),

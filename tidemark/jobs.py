@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -23,12 +24,13 @@ from tidemark.operators import summaries as R
 from tidemark.plans import marts as M
 from tidemark.plans import refresh
 from tidemark.plans import staging as S
-from tidemark.sources import api, seeds
+from tidemark.sources import api, capture, seeds
 from tidemark.sources import audit_log as audit
 from tidemark.sources import change_stores as changes
 from tidemark.sources import csv_files as csv
 from tidemark.session import work_dir
 from tidemark.sources.tables import raw_records, read_table
+from tidemark.streaming import completions
 from tidemark.streaming import landing as landing_stream
 from tidemark.streaming import refresh as refresh_stream
 
@@ -350,12 +352,48 @@ def order_book_records(spark: SparkSession, root: str) -> DataFrame:
         "best_bid", "best_ask", "bids", "asks")
 
 
+def _extracted(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """What each captured response yields, stored; the outcome of each is stored beside it."""
+    markets = seeds.require_active(_active_markets(spark, root))
+    path = f"{run}/extracted/{uuid.uuid4().hex}"
+    capture.extract(_responses(spark, root), markets).write.parquet(path)
+    extracted = spark.read.parquet(path)
+    capture.outcomes(extracted).write.mode("overwrite").parquet(f"{run}/response_outcomes")
+    return extracted
+
+
 def capture_api_responses(spark: SparkSession, root: str) -> DataFrame:
-    """Extracted records of a whole capture run; rejected responses go to a quarantine folder."""
-    records, rejects = api.capture_api_responses(
-        _responses(spark, root), seeds.require_active(_active_markets(spark, root)))
-    rejects.write.mode("overwrite").parquet(work_dir(spark, "capture_rejects"))
-    return records
+    """Extracted records of a whole capture run; the work folder tells the outcome of every response."""
+    return capture.records(_extracted(spark, root, work_dir(spark, "capture_api_responses")))
+
+
+def _land_responses(spark: SparkSession, root: str, run: str) -> DataFrame:
+    """Land what all captured responses hold; returns the added rows."""
+    records = capture.records(_extracted(spark, root, run))
+    tagged = L.land_batch(records, raw_records(spark, root), run, LOAD_TIME, DEFAULT_BATCH_ID)
+    added = L.to_raw_rows(tagged.where("inserted"), LOAD_TIME)
+    found = spark.read.parquet(f"{run}/response_outcomes")
+    capture.run_summary(found, added).write.mode("overwrite").parquet(f"{run}/capture_summary")
+    R.source_run_summary(R.entity_run_summary(tagged), found.where("outcome = 'failed'")).write.mode("overwrite").parquet(
+        f"{run}/source_summary")
+    return added
+
+
+def land_api_responses(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Take all captured responses into the raw table of the run folder; the rows that this adds.
+
+    The folder also gets the outcome of every response with the reason (``response_outcomes``), and the summaries of the
+    run per entity and per source, failed extractions included. Another run over the same responses adds nothing.
+    """
+    added = _land_responses(spark, root, run or work_dir(spark, "land_api_responses"))
+    return added.select("id", "source", "entity", "source_record_id", "observed_at", "extracted_at", "payload")
+
+
+def capture_run_summary(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """How landing all captured responses went: responses, failures and records for each entity."""
+    run = run or work_dir(spark, "capture_run_summary")
+    _land_responses(spark, root, run)
+    return spark.read.parquet(f"{run}/capture_summary")
 
 
 def market_universe(spark: SparkSession, root: str) -> DataFrame:
@@ -546,12 +584,12 @@ def single_file_glob(path: str) -> str:
     return path[:-1] + "[" + path[-1] + "]"
 
 
-def _drain_landing(spark: SparkSession, root: str, run: str) -> None:
+def _drain_landing(spark: SparkSession, root: str, run: str, on_batch: Callable[[int], None] | None = None) -> None:
     """Land all extracted records that wait as a stream; with the folder of an earlier run it goes on from there."""
     query = landing_stream.start_landing_stream(
         spark, single_file_glob(f"{root}/extracted_records.parquet"), target=f"{run}/raw", work=f"{run}/work",
         checkpoint=f"{run}/checkpoint", load_time=LOAD_TIME, default_batch_id=DEFAULT_BATCH_ID,
-        base_raw=raw_records(spark, root))
+        base_raw=raw_records(spark, root), on_batch=on_batch)
     query.awaitTermination()
 
 
@@ -575,18 +613,41 @@ def stream_landing_summaries(spark: SparkSession, root: str, run: str | None = N
 
 
 def stream_refresh(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
-    """Rebuild the daily candle mart from a stream over the raw table; returns the newest mart version."""
+    """Rebuild the daily candle mart from a stream over the raw table; returns the mart as it then stands."""
     run = run or work_dir(spark, "stream_refresh")
-    mart_root = f"{run}/mart_ohlc_candles"
+    mart_root = f"{run}/daily_candles"
     query = refresh_stream.start_refresh_stream(
         spark, single_file_glob(f"{root}/raw_records.parquet"), raw_loader=lambda: raw_records(spark, root), mart_root=mart_root,
         checkpoint=f"{run}/checkpoint", raw_schema=L.RAW_SCHEMA, builders_loader=lambda: _builders(spark, root),
         models_root=f"{run}/models")
     query.awaitTermination()
-    latest = refresh_stream.latest_version(spark, mart_root)
-    if latest is None:  # no candle yet
-        return M.daily_candles(raw_records(spark, root)).limit(0)
-    return spark.read.parquet(latest)
+    candles = refresh_stream.read_candles(spark, f"{mart_root}/candles")
+    return M.daily_candles(raw_records(spark, root)).limit(0) if candles is None else candles  # none without any candle
+
+
+# The jobs that give the same rows as a mart, where they are named otherwise.
+MART_JOBS = {"mart_ohlc_candles": "ohlc_daily_rollup", "mart_ohlcv_daily": "ohlcv_daily"}
+
+
+def refresh_on_completion(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Land the extracted records as a stream, and rebuild in a second stream the marts of the entities that gained rows.
+
+    Returns the rebuilt marts with their row counts. With the ``run`` folder of an earlier call both streams go on where
+    they stopped.
+    """
+    run = run or work_dir(spark, "refresh_on_completion")
+    completed, marts = f"{run}/completions", f"{run}/marts"
+    _drain_landing(spark, root, run, lambda epoch: completions.note_completions(spark, f"{run}/work", completed, epoch))
+
+    def builders():
+        raw = raw_records(spark, root).select(*L.RAW_COLUMNS).unionByName(L.read_landed(spark, f"{run}/raw"))
+        return _builders(spark, root, raw)
+
+    completions.start_completion_refresh(spark, completed, builders_loader=builders, marts=marts,
+                                         checkpoint=f"{run}/refresh_checkpoint").awaitTermination()
+    counts = [(MART_JOBS.get(name, name), spark.read.parquet(path).count())
+              for name, path in completions.newest_marts(spark, marts).items()]
+    return spark.createDataFrame(counts, "mart string, rows bigint")
 
 
 # --- pass-through and renamed marts --------------------------------------------------------------------

@@ -167,11 +167,15 @@ def choose_new(prepared: DataFrame, raw: DataFrame) -> DataFrame:
 
 
 def tag_inserted(prepared: DataFrame, raw: DataFrame) -> DataFrame:
-    """``prepared`` plus a boolean ``inserted``: true for the records ``choose_new`` picks."""
-    chosen = choose_new(prepared, raw).withColumn("inserted", F.lit(True))
-    return prepared.join(chosen, ["id", "input_seq"], "left").withColumn(
-        "inserted", F.coalesce(F.col("inserted"), F.lit(False))
-    )
+    """``prepared`` plus a boolean ``inserted``: true for the records ``choose_new`` picks.
+
+    Of records that share an id and an ``input_seq`` too, one is inserted.
+    """
+    rows = prepared.withColumn("_row", F.monotonically_increasing_id())
+    first = rows.groupBy("id").agg(F.min(F.struct("input_seq", "_row"))["_row"].alias("_row"))
+    chosen = first.join(landed_ids(prepared, raw), "id", "left_anti").withColumn("inserted", F.lit(True))
+    return rows.join(chosen, ["id", "_row"], "left").drop("_row").withColumn(
+        "inserted", F.coalesce(F.col("inserted"), F.lit(False)))
 
 
 def to_raw_rows(records: DataFrame, load_time) -> DataFrame:
