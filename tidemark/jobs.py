@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.json import is_object, parse
 from tidemark.operators import analytics as A
+from tidemark.operators import candle_versions as versions
+from tidemark.operators import comparisons
 from tidemark.operators import landing as L
 from tidemark.operators import quality as Q
 from tidemark.operators import summaries as R
@@ -485,6 +487,13 @@ def import_change_records(spark: SparkSession, root: str, run: str | None = None
     return records
 
 
+def merge_change_stores(spark: SparkSession, root: str) -> DataFrame:
+    """The current state of every record over all device stores; rejected rows are reported in the work folder."""
+    rows = read_table(spark, root, "change_records")
+    changes.change_record_rejects(rows).write.parquet(work_dir(spark, "change_record_rejects"))
+    return changes.merge_change_stores(rows)
+
+
 def prune_audit_log(spark: SparkSession, root: str) -> DataFrame:
     """Kept audit lines; the log is rewritten with only them, in line order."""
     kept = audit.prune_audit_log(read_table(spark, root, "audit_lines"), AUDIT_NOW)
@@ -561,6 +570,27 @@ def candle_gaps(spark: SparkSession, root: str) -> DataFrame:
     return A.candle_gaps(S.stage_coin_ohlc(raw_records(spark, root)))
 
 
+def daily_candle_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Every daily candle as it stood at each point in time, so that a backtest sees only what was known then."""
+    return versions.daily_candle_versions(S.candle_captures(raw_records(spark, root)))
+
+
+def candle_price_check(spark: SparkSession, root: str) -> DataFrame:
+    """Each candle's close beside the last exchange price of its asset before it, to find sources that disagree."""
+    raw = raw_records(spark, root)
+    return comparisons.candle_price_check(S.stage_coin_ohlc(raw), S.stage_tickers(raw), read_table(spark, root, "asset_mappings"))
+
+
+def ticker_range_check(spark: SparkSession, root: str) -> DataFrame:
+    """The 24-hour price range that exchanges report beside the prices captured in those 24 hours."""
+    return comparisons.ticker_range_check(S.stage_tickers(raw_records(spark, root)))
+
+
+def coin_move_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """Which coins move together: the correlation of the daily moves of each pair."""
+    return comparisons.coin_move_correlation(M.daily_candles(raw_records(spark, root)))
+
+
 def ticker_hourly_buckets(spark: SparkSession, root: str) -> DataFrame:
     return A.ticker_hourly_buckets(S.stage_tickers(raw_records(spark, root)))
 

@@ -119,7 +119,12 @@ def stage_coin_markets(raw: DataFrame) -> DataFrame:
 
 
 def stage_coin_ohlc(raw: DataFrame) -> DataFrame:
-    df = _parsed(raw, "coingecko", "coins_ohlc").select(
+    return latest_per_grain(candle_captures(raw), ["coin_id", "vs_currency", "observed_at"], NEWEST_FIRST)
+
+
+def candle_captures(raw: DataFrame) -> DataFrame:
+    """Typed candles as captured, older captures of the same candle included."""
+    return _parsed(raw, "coingecko", "coins_ohlc").select(
         J.typed(_V(), "coin_id", "string").alias("coin_id"),
         J.typed(_V(), "vs_currency", "string").alias("vs_currency"),
         J.typed(_V(), "days", "int").alias("days"),
@@ -132,7 +137,6 @@ def stage_coin_ohlc(raw: DataFrame) -> DataFrame:
         "observed_at",
         *_lineage(),
     )
-    return latest_per_grain(df, ["coin_id", "vs_currency", "observed_at"], NEWEST_FIRST)
 
 
 def stage_market_chart(raw: DataFrame) -> DataFrame:

@@ -44,6 +44,28 @@ def change_record_rejects(rows: DataFrame, cursor=None) -> DataFrame:
 
 def import_change_records(rows: DataFrame, cursor=None) -> DataFrame:
     """Extracted records of the store rows updated after ``cursor`` (None means all rows)."""
+    return _records(rows, cursor).drop("updated_at", "deleted_at")
+
+
+def merge_change_stores(rows: DataFrame) -> DataFrame:
+    """The current state of every record over all stores: the copy with the latest update, unless that is deleted.
+
+    An unreadable ``updated_at`` counts as the earliest. At a tie a deleted copy wins, then the greatest ``db_file``.
+    ``stores`` counts the copies, ``stale`` those with an earlier update. Copies with equal updates are reduced first, so
+    a record that all stores hold never meets in one task.
+    """
+    record, updated = ["source", "entity", "id"], parse_iso_instant("updated_at")
+    deleted = F.coalesce(F.col("deleted_at") != "", F.lit(False))
+    copies = _records(rows).select(*record, F.struct(updated.alias("updated_at"), deleted.alias("deleted"), "db_file", "payload").alias("copy"))
+    by_update = copies.groupBy(*record, "copy.updated_at").agg(F.max("copy").alias("copy"), F.count("*").alias("copies"))
+    merged = by_update.groupBy(*record).agg(
+        F.max(F.struct("copy", "copies")).alias("last"), F.sum("copies").alias("stores"))
+    return merged.where("NOT last.copy.deleted").select(
+        *record, "last.copy.db_file", "last.copy.updated_at", "last.copy.payload", "stores",
+        (F.col("stores") - F.col("last.copies")).alias("stale"))
+
+
+def _records(rows: DataFrame, cursor=None) -> DataFrame:
     c = _checked(rows, cursor).where(F.size("_problems") == 0)
     record = F.struct(
         F.col("id"), F.col("project_id"), F.col("local_id"), F.col("source"), F.col("captured_at"),
@@ -58,7 +80,7 @@ def import_change_records(rows: DataFrame, cursor=None) -> DataFrame:
         "entity",
         F.col("id").alias("source_record_id"),
         F.lit(None).cast("timestamp").alias("observed_at"),
-        payload.alias("payload"),
+        payload.alias("payload"), "updated_at", "deleted_at",
     )
 
 
