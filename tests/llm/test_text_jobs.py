@@ -292,4 +292,6 @@ def test_language_model_knows_every_repeated_sequence(spark, monkeypatch):
         words = text.split() + [""]
         expected = sum(np.log10(probability(tuple(words[max(0, at - 2):at]), word)) for at, word in enumerate(words))
         assert rows[i]["score"] == pytest.approx(expected)
+        assert rows[i]["base_score"] == pytest.approx(sum(np.log10(probability((), word)) for word in words))
+        assert rows[i]["n_known"] == sum(counts[word,] > 0 for word in words)
     assert rows[5]["score"] > rows[5]["base_score"] + 5 and rows[6]["score"] < rows[5]["score"] - 5

@@ -5,12 +5,13 @@ of a single word comes from its count among all training tokens. Every sequence
 least ``LEAST`` times in training is in the model, so the model grows with the corpus and is never in one place.
 
 The model is an automaton: a state is a context of up to two words, an arc takes the next word of a known sequence at
-its discounted probability, and a failure arc leads to the next shorter context at the backoff weight. Each block of
-documents gets the part of the automaton that its own texts can reach. The state depends on the last two words only, so
-all positions of a block are scored at once.
+its smoothed probability, and a failure arc leads to the next shorter context at the backoff weight. Each block of
+documents gets the part of the automaton that its own texts can reach. Its texts are then walked from left to right, all
+of them at once: each carries its state from word to word and adds up the logs of the arcs that it takes.
 
-Sequences are told apart by 63-bit hashes. The hashes of all blocks are dealt into shares of bounded size, where equal
-ones meet and their counts are added up; the sums go back to the blocks.
+Sequences are told apart by hashes, which grow with the corpus so that two of a kind stay as rare (single words always have
+63 bits). The hashes of all blocks are dealt into shares of bounded size, where equal ones meet and their counts are added
+up; the sums go back to the blocks.
 
 A null or empty text is scored as its end token alone. Documents without an id are scored but never trained on.
 """
@@ -35,6 +36,8 @@ LEAST = 2
 DISCOUNT = 0.5
 ORDER = 3
 SHARE_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
+SPARE_BITS = 24  # bits of a sequence's hash beyond those that number all positions of the corpus
 
 DEALT = "block long, share long, keys binary, times binary"
 SUMS = "block long, share long, sums binary, tokens long, words long"
@@ -59,7 +62,8 @@ class Sequences:
     sequence a position where it ends.
     """
 
-    def __init__(self, row: dict):
+    def __init__(self, row: dict, positions: int):
+        told_apart = ~np.uint64((1 << max(1, 64 - SPARE_BITS - positions.bit_length())) - 1)
         self.doc_ids, self.lengths = row["doc_ids"], np.array(row["lengths"], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         words, numbers = word_hashes(unpack_words(row["words"])), unpack_numbers(row["numbers"])
@@ -67,7 +71,7 @@ class Sequences:
         self.keys, self.at, self.last = [words | np.uint64(1)], [numbers], [None]
         for size in range(2, ORDER + 1):
             ends = np.flatnonzero(place >= size - 1)
-            keys, first, number = np.unique(window_hashes(hashes, size)[ends - size + 1] & ~np.uint64(1),
+            keys, first, number = np.unique(window_hashes(hashes, size)[ends - size + 1] & told_apart,
                                             return_index=True, return_inverse=True)
             at = np.full(len(numbers), -1, np.int32)
             at[ends] = number
@@ -125,11 +129,13 @@ def _sums(keys: np.ndarray, rows: list[dict]) -> tuple[np.ndarray, np.ndarray]:
     return sums >> 1, (sums & 1).astype(bool)
 
 
-def _count_sequences(in_training: Callable[[int | None], bool], shares: int):
+def _count_sequences(in_training: Callable[[int | None], bool], positions: int):
+    shares = _shares(positions)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                found = Sequences(row)
+                found = Sequences(row, positions)
                 chosen = np.repeat(np.array([in_training(i) for i in found.doc_ids], bool), found.lengths)
                 times = [np.bincount(at[chosen & (at >= 0)], minlength=len(keys))
                          for at, keys in zip(found.at, found.keys)]
@@ -138,11 +144,12 @@ def _count_sequences(in_training: Callable[[int | None], bool], shares: int):
     return count
 
 
-def _count_after_contexts(shares: int):
+def _count_after_contexts(positions: int):
     """Twice the discounted count of the known sequences that go on from each context."""
+    shares = _shares(positions)
     def count(block: pa.Table, totals: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
-        found = Sequences(row)
+        found = Sequences(row, positions)
         sums, first = _sums(np.concatenate(found.keys), totals.to_pylist())
         totals, first = found.by_length(sums), found.by_length(first)
         after = []
@@ -158,25 +165,81 @@ def _count_after_contexts(shares: int):
     return count
 
 
-def _score(total: int, distinct: int):
+class Automaton:
+    """Arcs by state and word, with the log of their probability and the state they lead to; failure arcs by state.
+
+    State 0 is the empty context, from which every word of the block has an arc.
+    """
+
+    def __init__(self, found: Sequences, totals: list[np.ndarray], after: list[np.ndarray], single: np.ndarray):
+        self.words = len(found.keys[0])
+        state_of, states = [], 1
+        for counts in after:  # a context without known continuations needs no state
+            numbered = np.where(counts > 0, np.cumsum(counts > 0) - 1 + states, 0)
+            states += int(np.count_nonzero(counts))
+            state_of.append(numbered)
+        self.failure, self.backoff = np.zeros(states, np.int64), np.zeros(states)
+        keys, logs, targets = [np.arange(self.words)], [np.log10(single)], [state_of[0]]
+        shorter = single
+        for n in range(1, ORDER):
+            remaining = 1 - after[n - 1] / np.maximum(2 * totals[n - 1], 1)
+            own = state_of[n - 1] > 0
+            self.backoff[state_of[n - 1][own]] = np.log10(remaining[own])
+            last = found.last[n]
+            context, suffix, word = found.at[n - 1][last - 1], found.at[n - 1][last], found.at[0][last]
+            known = totals[n] >= LEAST
+            arcs = (remaining[context] * shorter[suffix]
+                    + np.where(known, totals[n] - DISCOUNT, 0) / np.maximum(totals[n - 1][context], 1))
+            reached = state_of[n - 1][suffix]
+            if n < ORDER - 1:
+                longer = state_of[n]
+                self.failure[longer[longer > 0]] = reached[longer > 0]
+                reached = np.where(longer > 0, longer, reached)
+            if n > 1:  # a suffix that is no state stands for its own last word
+                reached = np.where(reached > 0, reached, state_of[0][word])
+            keys.append((state_of[n - 1][context] * self.words + word)[known])
+            logs.append(np.log10(arcs[known]))
+            targets.append(reached[known])
+            shorter = arcs
+        keys = np.concatenate(keys)
+        order = np.argsort(keys)
+        self.keys, self.logs, self.targets = keys[order], np.concatenate(logs)[order], np.concatenate(targets)[order]
+
+    def walk(self, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """Log10 probability of each text, given by where it starts in the word numbers and its length."""
+        longest_first = np.argsort(-lengths, kind="stable")
+        starts, still = starts[longest_first], np.searchsorted(np.sort(lengths), np.arange(lengths.max()), side="right")
+        states, scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
+        for step, ended in enumerate(still):
+            live = len(lengths) - ended
+            words, state = numbers[starts[:live] + step], states[:live]
+            wanted = state * self.words + words
+            arcs = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+            failed = np.flatnonzero(self.keys[arcs] != wanted)
+            while len(failed):
+                scores[failed] += self.backoff[state[failed]]
+                state[failed] = self.failure[state[failed]]
+                wanted = state[failed] * self.words + words[failed]
+                arcs[failed] = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
+                failed = failed[self.keys[arcs[failed]] != wanted]
+            scores[:live] += self.logs[arcs]
+            states[:live] = self.targets[arcs]
+        by_text = np.empty(len(lengths))
+        by_text[longest_first] = scores
+        return by_text
+
+
+def _score(total: int, distinct: int, positions: int):
     def score(block: pa.Table, sums: pa.Table) -> pa.Table:
-        found, sums = Sequences(block.to_pylist()[0]), sums.to_pylist()
+        found, sums = Sequences(block.to_pylist()[0], positions), sums.to_pylist()
         totals = found.by_length(_sums(np.concatenate(found.keys), [r for r in sums if not r["after"]])[0])
         may = found.contexts(totals)
         after = np.zeros(len(may), np.int64)
         after[may] = _sums(np.concatenate(found.keys[:-1])[may], [r for r in sums if r["after"]])[0]
-        after = found.by_length(after)
+        after = found.by_length(after)[:ORDER - 1]
 
-        arcs = (totals[0] + 0.5) / (total + 0.5 * (distinct + 1))
-        logs = single = np.log10(arcs)[found.at[0]]
-        for n in range(1, ORDER):
-            backoff = 1 - after[n - 1] / np.maximum(2 * totals[n - 1], 1)
-            last, known = found.last[n], totals[n] >= LEAST
-            context = found.at[n - 1][last - 1]
-            # A sequence that is not known has the probability that its failure arc leads to.
-            arcs = (backoff[context] * arcs[found.at[n - 1][last]]
-                    + np.where(known, totals[n] - DISCOUNT, 0) / np.maximum(totals[n - 1][context], 1))
-            logs = np.where(found.at[n] >= 0, np.log10(arcs)[found.at[n]] if len(arcs) else 0, logs)
+        single = (totals[0] + 0.5) / (total + 0.5 * (distinct + 1))
+        scores = Automaton(found, totals, after, single).walk(found.at[0], found.starts, found.lengths)
 
         def by_text(values: np.ndarray) -> np.ndarray:
             return np.add.reduceat(values, found.starts)
@@ -184,11 +247,15 @@ def _score(total: int, distinct: int):
         return pa.table({"doc_id": pa.array(found.doc_ids, pa.int64()), "n_tokens": found.lengths,
                          "n_known": by_text((totals[0] > 0)[found.at[0]].astype(np.int64)),
                          "train_tokens": np.full(len(found.lengths), total, np.int64),
-                         "base_score": by_text(single), "score": by_text(logs)})
+                         "base_score": by_text(np.log10(single)[found.at[0]]), "score": scores})
 
     return score
 
 
+def _shares(positions: int) -> int:
+    return 1 + positions // SHARE_TOKENS
+
+
 def score_texts(docs: DataFrame, in_training: Callable[[int | None], bool]) -> DataFrame:
     """Log10 probability of every text under the word counts alone, and under the whole model.
 
@@ -196,21 +263,20 @@ def score_texts(docs: DataFrame, in_training: Callable[[int | None], bool]) -> D
     """
     spark = docs.sparkSession
     path = work_dir(spark, "language_model")
-    (word_blocks(docs, lambda: lambda text: [*text.encode().translate(LOWER_ASCII).split(), END])
+    (word_blocks(docs, lambda: lambda text: [*text.encode().translate(LOWER_ASCII).split(), END],
+                 BLOCK_TOKENS)
      .withColumn("block", F.monotonically_increasing_id()).write.parquet(f"{path}/blocks"))
     blocks = spark.read.schema(SCHEMA).parquet(f"{path}/blocks")
     positions = blocks.select(F.explode("lengths").alias("n")).agg(F.sum("n").alias("n")).first()["n"] or 0
-    shares = 1 + positions // SHARE_TOKENS
-
-    (blocks.mapInArrow(_count_sequences(in_training, shares), DEALT).groupBy("share").applyInArrow(_add_up, SUMS)
+    (blocks.mapInArrow(_count_sequences(in_training, positions), DEALT).groupBy("share").applyInArrow(_add_up, SUMS)
      .write.parquet(f"{path}/totals"))
     totals = spark.read.schema(SUMS).parquet(f"{path}/totals")
     sums = totals.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens"),
                       F.coalesce(F.sum("words"), F.lit(0)).alias("words")).first()
     after = (blocks.groupBy("block").cogroup(totals.select("block", "share", "sums").groupBy("block"))
-             .applyInArrow(_count_after_contexts(shares), DEALT).groupBy("share").applyInArrow(_add_up, SUMS))
+             .applyInArrow(_count_after_contexts(positions), DEALT).groupBy("share").applyInArrow(_add_up, SUMS))
     both = (totals.select("block", "share", "sums", F.lit(False).alias("after"))
             .union(after.select("block", "share", "sums", F.lit(True))))
     return blocks.groupBy("block").cogroup(both.groupBy("block")).applyInArrow(
-        _score(sums["tokens"], sums["words"]),
+        _score(sums["tokens"], sums["words"], positions),
         "doc_id long, n_tokens long, n_known long, train_tokens long, base_score double, score double")
