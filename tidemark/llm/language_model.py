@@ -37,6 +37,7 @@ DISCOUNT = 0.5
 ORDER = 3
 SHARE_TOKENS = 2_000_000
 BLOCK_TOKENS = 1_000_000
+STRETCH = 300  # words
 SPARE_BITS = 24  # bits of a sequence's hash beyond those that number all positions of the corpus
 
 DEALT = "block long, share long, keys binary, times binary"
@@ -54,6 +55,17 @@ def _unpack(packed: bytes) -> np.ndarray:
     return np.ascontiguousarray(planes.T).view("<u8").ravel()
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, a position of each, and for every position the number of its key."""
+    order = np.argsort(keys)
+    ordered = keys[order]
+    new = np.ones(len(keys), bool)
+    new[1:] = ordered[1:] != ordered[:-1]
+    number = np.empty(len(keys), np.int64)
+    number[order] = np.cumsum(new) - 1
+    return ordered[new], order[new], number
+
+
 class Sequences:
     """The distinct sequences of one to ``ORDER`` words in a block of documents.
 
@@ -71,13 +83,12 @@ class Sequences:
         self.keys, self.at, self.last = [words | np.uint64(1)], [numbers], [None]
         for size in range(2, ORDER + 1):
             ends = np.flatnonzero(place >= size - 1)
-            keys, first, number = np.unique(window_hashes(hashes, size)[ends - size + 1] & told_apart,
-                                            return_index=True, return_inverse=True)
+            keys, one, number = _distinct(window_hashes(hashes, size)[ends - size + 1] & told_apart)
             at = np.full(len(numbers), -1, np.int32)
             at[ends] = number
             self.keys.append(keys)
             self.at.append(at)
-            self.last.append(ends[first])
+            self.last.append(ends[one])
 
     def by_length(self, values: np.ndarray) -> list[np.ndarray]:
         """Divides values of all sequences, or of all but the longest, by length of sequence."""
@@ -106,7 +117,7 @@ def _add_up(share: pa.Table) -> pa.Table:
     """
     keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in share.column("keys").to_pylist()]
     times = np.concatenate([_unpack(t) for t in share.column("times").to_pylist()]).astype(np.int64)
-    distinct, first, number = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
+    distinct, first, number = _distinct(np.concatenate(keys))
     totals = np.zeros(len(distinct), np.int64)
     np.add.at(totals, number, times)
     sums = 2 * totals[number]
@@ -206,12 +217,21 @@ class Automaton:
         self.keys, self.logs, self.targets = keys[order], np.concatenate(logs)[order], np.concatenate(targets)[order]
 
     def walk(self, numbers: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Log10 probability of each text, given by where it starts in the word numbers and its length."""
-        longest_first = np.argsort(-lengths, kind="stable")
-        starts, still = starts[longest_first], np.searchsorted(np.sort(lengths), np.arange(lengths.max()), side="right")
-        states, scores = np.zeros(len(lengths), np.int64), np.zeros(len(lengths))
-        for step, ended in enumerate(still):
-            live = len(lengths) - ended
+        """Log10 probability of each text, given by where it starts in the word numbers and its length.
+
+        Long texts are walked in stretches at the same time. As a state stands for the last words alone, a stretch finds
+        its own by beginning a few words early.
+        """
+        pieces = -(-lengths // STRETCH)
+        text = np.repeat(np.arange(len(lengths)), pieces)
+        offset = (np.arange(len(text)) - np.repeat(np.cumsum(pieces) - pieces, pieces)) * STRETCH
+        early = np.minimum(offset, ORDER - 1)
+        starts, sizes = starts[text] + offset - early, np.minimum(lengths[text] - offset, STRETCH) + early
+        order = np.argsort(-sizes)
+        starts, early, ended = starts[order], early[order], np.searchsorted(np.sort(sizes), np.arange(sizes.max()), side="right")
+        states, scores = np.zeros(len(text), np.int64), np.zeros(len(text))
+        for step, done in enumerate(ended):
+            live = len(text) - done
             words, state = numbers[starts[:live] + step], states[:live]
             wanted = state * self.words + words
             arcs = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
@@ -224,9 +244,9 @@ class Automaton:
                 failed = failed[self.keys[arcs[failed]] != wanted]
             scores[:live] += self.logs[arcs]
             states[:live] = self.targets[arcs]
-        by_text = np.empty(len(lengths))
-        by_text[longest_first] = scores
-        return by_text
+            if step < ORDER - 1:
+                scores[early > step] = 0  # these words belong to the stretch before
+        return np.bincount(text[order], scores, len(lengths))
 
 
 def _score(total: int, distinct: int, positions: int):
