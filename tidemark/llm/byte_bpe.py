@@ -33,6 +33,8 @@ LATIN_LETTERS = "A-Za-zªµºÀ-ÖØ-öø-ſ"
 LATIN_NUMBERS = "0-9²³¹¼-¾"
 LATIN_SPACES = r"\t-\r \x85\xa0"
 BEYOND_LATIN = r"[^\x00-\u017F\u2010-\u2027\u20AC]"  # dashes, quotation marks and the euro sign are no letters either
+BLOCK_WORDS = 1_000_000
+REMEMBERED = 1_000_000
 
 
 def pre_token_splitter() -> Callable[[str], list[str]]:
@@ -61,7 +63,7 @@ def encode(docs: DataFrame, ranks: str) -> DataFrame:
     The blocks are made from ``docs`` twice, so ``docs`` must give the same rows in the same order again, as a scan
     of files does; a difference raises an error.
     """
-    blocks = word_blocks(docs, pre_token_splitter)
+    blocks = word_blocks(docs, pre_token_splitter, BLOCK_WORDS)
     shares = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     words = blocks.select("block", "words").mapInArrow(
         _deal_words(shares), "block long, share int, numbers binary, words binary")
@@ -91,13 +93,15 @@ def _deal_words(shares: int):
 
 
 class _WordIds(dict):
-    """Token ids by word; a word is encoded when it is first asked for."""
+    """Token ids by word; a word is encoded when it is first asked for. Past ``REMEMBERED`` words it starts anew."""
 
     def __init__(self, encoding: tiktoken.Encoding):
         super().__init__()
         self.encoding = encoding
 
     def __missing__(self, word: bytes) -> list[int]:
+        if len(self) >= REMEMBERED:
+            self.clear()
         ids = self[word] = self.encoding.encode_ordinary(word.decode())
         return ids
 

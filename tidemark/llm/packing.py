@@ -17,6 +17,7 @@ Null and empty texts are documents of one separator. An empty table gives an emp
 from __future__ import annotations
 
 import struct
+import uuid
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -87,7 +88,8 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, separator: int = 0)
     """One row per piece of a document: where it starts, its length, the CRC-32 of its ids.
 
     A document that fits a sequence is one piece. A longer one is cut so that all pieces but the first are full.
-    ``nth`` numbers the pieces of equal length within a ``block`` of neighbouring documents.
+    ``nth`` numbers the pieces of equal length within a ``block`` of neighbouring documents. Blocks get new names each time,
+    so the rows must be stored before use. Repeated rows and rows without ``doc_id`` are documents of their own.
     """
     end = _as_bytes([separator])
 
@@ -106,7 +108,7 @@ def pieces(docs: DataFrame, vocabulary: str, capacity: int, separator: int = 0)
             stop = n % capacity or min(n, capacity)
             while start < n:
                 crc = zlib.crc32(memoryview(ids)[4 * start:4 * stop])
-                block = block or f"{doc_id}-{crc}-{n}"
+                block = block or uuid.uuid4().hex
                 rows.append((doc_id, piece, start, stop - start, crc, block, int(seen[stop - start])))
                 seen[stop - start] += 1
                 start, stop, piece = stop, stop + capacity, piece + 1

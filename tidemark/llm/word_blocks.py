@@ -58,7 +58,7 @@ def texts_in_parts(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterat
 def word_blocks(docs: DataFrame, split: Callable[[], Callable[[str], list]], block_words: int = BLOCK_WORDS) -> DataFrame:
     """Blocks of the documents' words. ``split`` makes, once per task, the function that splits a text.
 
-    Null texts are empty and stay in their block with no words.
+    Null texts are empty and stay in their block with no words. Blocks have the same name only if they are equal.
     """
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +68,7 @@ def word_blocks(docs: DataFrame, split: Callable[[], Callable[[str], list]], blo
         def row() -> pa.RecordBatch:
             words = pack_words([w if isinstance(w, bytes) else w.encode() for w in numbers])
             packed = pack_numbers(np.concatenate(parts))
-            key = xxhash.xxh3_64_intdigest(repr(ids).encode() + packed) - (1 << 63)
+            key = xxhash.xxh3_64_intdigest(b"".join((repr(ids).encode(), packed, words))) - (1 << 63)
             return pa.RecordBatch.from_arrays(
                 [pa.array([key], pa.int64()), pa.array([ids], pa.list_(pa.int64())),
                  pa.array([lengths], pa.list_(pa.int32())), pa.array([words], pa.binary()),
