@@ -36,6 +36,11 @@ KEYS = {
     "daily_close_change": ["coin_id", "vs_currency", "observed_at"], "ticker_hourly_buckets": ["exchange_id", "symbol", "hour"],
     "widest_spreads_top_k": ["rank"], "approx_distinct_instruments": ["source", "entity", "extracted_date"],
     "ticker_spread_quantiles": ["exchange_id", "symbol"], "ohlcv_daily": ["coin_id", "vs_currency", "observed_at"],
+    "land_api_responses": ["id"], "capture_run_summary": ["source", "entity"], "refresh_on_completion": ["mart"],
+    "merge_change_stores": ["source", "entity", "id"], "ticker_range_check": ["exchange_id", "symbol", "observed_at"],
+    "daily_candle_versions": ["coin_id", "vs_currency", "observed_at", "known_from"],
+    "candle_price_check": ["coin_id", "vs_currency", "observed_at", "exchange_id", "symbol"],
+    "coin_move_correlation": ["vs_currency", "coin_a", "coin_b"], "instruments_by_month": ["source", "entity", "month"],
 }
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 import pandas as pd
 
 from builders import candle, raw_df, raw_row, t
+from pyspark.sql import functions as F
 from tidemark import jobs
 from tidemark.operators import analytics as A
 from tidemark.operators import quality as Q
@@ -158,3 +159,19 @@ def test_candle_gaps_count_due_times_between_neighbours(spark):
     gaps = A.candle_gaps(S.stage_coin_ohlc(raw_df(spark, rows))).orderBy("gap_start")
     got = [(r["coin_id"], r["gap_start"].hour, r["gap_end"].hour, r["missing"]) for r in gaps.collect()]
     assert got == [("aa", 4, 16, 2), ("aa", 19, 0, 1)]
+
+
+def test_monthly_instruments_come_from_daily_sketches(spark, sf001, tmp_path):
+    run = str(tmp_path / "run")
+    got = {(r.source, r.entity, r.month): r for r in jobs.instruments_by_month(spark, sf001, run).collect()}
+    exact = raw_records(spark, sf001).groupBy("source", "entity", F.trunc("extracted_at", "month").alias("month")).agg(
+        F.count_distinct("source_record_id").alias("instruments"), F.count("*").alias("rows")).collect()
+    assert len(got) == len(exact)
+    for r in exact:
+        found = got[r.source, r.entity, r.month]
+        assert found.rows == r.rows and abs(found.instruments - r.instruments) <= 0.05 * r.instruments
+    # sketches of the same rows landed again change nothing but the number of rows
+    store = f"{run}/instrument_sketches"
+    A.instrument_sketches(raw_records(spark, sf001)).write.mode("append").parquet(store)
+    again = {(r.source, r.entity, r.month): r.instruments for r in jobs.instruments_by_month(spark, "nowhere", run).collect()}
+    assert again == {k: r.instruments for k, r in got.items()}

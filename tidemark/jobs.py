@@ -35,6 +35,7 @@ from tidemark.sources.tables import raw_records, read_table
 from tidemark.streaming import completions
 from tidemark.streaming import landing as landing_stream
 from tidemark.streaming import refresh as refresh_stream
+from tidemark.streaming.paths import committed
 
 
 # --- staging models -------------------------------------------------------------------------------
@@ -603,6 +604,17 @@ def approx_distinct_instruments(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_distinct_instruments(raw_records(spark, root))
 
 
+def instruments_by_month(spark: SparkSession, root: str, run: str | None = None) -> DataFrame:
+    """Distinct records per source, entity and month, from sketches that are kept per day.
+
+    The run folder keeps the sketches, so a later call with it answers without reading the raw table again.
+    """
+    store = f"{run or work_dir(spark, 'instruments_by_month')}/instrument_sketches"
+    if not committed(spark, store):
+        A.instrument_sketches(raw_records(spark, root)).write.mode("overwrite").parquet(store)
+    return A.instruments_by_month(spark.read.parquet(store))
+
+
 def ticker_spread_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.ticker_spread_quantiles(S.stage_tickers(raw_records(spark, root)))
 
