@@ -23,7 +23,7 @@ from tidemark.llm.samples import sample_per_label
 from tidemark.llm.texts import text_function
 
 CHUNK = 512
-DICTIONARY_BYTES = 32_768
+DICTIONARY_BYTES = 65_536
 LEVEL = 3
 GOOD_FROM = 0.3
 
@@ -33,6 +33,12 @@ def _chunks(text: str) -> list[bytes]:
     return [data[at:at + CHUNK] for at in range(0, len(data), CHUNK)]
 
 
+def _spread_chunks(text: str, most: int) -> list[bytes]:
+    """Up to ``most`` chunks at even distances, from the first to the last of the text."""
+    chunks = _chunks(text)
+    return chunks if len(chunks) <= most else [chunks[k * (len(chunks) - 1) // (most - 1)] for k in range(most)]
+
+
 def _sizes(good: bytes, bad: bytes) -> Callable[[str], tuple[float, float]]:
     """A function from a text that is not empty to its two measures.
 
@@ -90,12 +96,12 @@ def labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").join(known, "doc_id")
 
 
-def fit(labelled: DataFrame, sample_size: int = 3000, sample_bytes: int = 4096) -> CompressionClassifier:
+def fit(labelled: DataFrame, sample_size: int = 3000, sample_chunks: int = 16) -> CompressionClassifier:
     """Fit on rows with ``text`` and ``quality`` (1 good, 0 bad); about ``sample_size`` texts of each are used.
 
-    Half of them go into the dictionaries and reach the driver, at most ``sample_bytes`` of each from its middle. The
-    other half fit the curve; only their measures reach the driver. With too few texts of either label, every score
-    is the share of good texts.
+    Half of them go into the dictionaries: ``sample_chunks`` chunks of each, spread evenly over the whole text, reach
+    the driver. The other half fit the curve; only their measures reach the driver. With too few texts of either
+    label, every score is the share of good texts.
     """
     rows = labelled.select("doc_id", "text", "quality").where(F.col("quality").isin(0, 1) & (F.length("text") > 0))
     counts = {r["quality"]: r["count"] for r in rows.groupBy("quality").count().collect()}
@@ -103,10 +109,10 @@ def fit(labelled: DataFrame, sample_size: int = 3000, sample_bytes: int = 4096)
     sample = sample_per_label(rows, "quality", sample_size)
     for_curve = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 1
 
-    start = F.greatest(F.lit(1), F.floor((F.length("text") - sample_bytes) / 2).cast("int"))
-    parts = sample.where(~for_curve).select("quality", F.substring("text", start, F.lit(sample_bytes)).alias("text"))
-    texts = sorted((r["quality"], r["text"]) for r in parts.collect())
-    good, bad = (_dictionary([text for q, text in texts if q == quality]) for quality in (1, 0))
+    spread = text_function(lambda: lambda text: (_spread_chunks(text, sample_chunks),), "chunks array<binary>")
+    texts = sorted((r["quality"], [bytes(c) for c in r["s"]["chunks"]]) for r in
+                   sample.where(~for_curve).select("quality", spread(F.col("text")).alias("s")).collect())
+    good, bad = (_dictionary([chunk for q, chunks in texts if q == quality for chunk in chunks]) for quality in (1, 0))
     if not good or not bad:
         return CompressionClassifier(b"", b"", (0.0, 0.0, 0.0), share)
 
@@ -121,9 +127,8 @@ def fit(labelled: DataFrame, sample_size: int = 3000, sample_bytes: int = 4096)
     return CompressionClassifier(good, bad, tuple(weights.tolist()), share)
 
 
-def _dictionary(texts: list[str]) -> bytes:
-    """A Zstandard dictionary of the texts; of too few for training, their plain bytes."""
-    chunks = [chunk for text in texts for chunk in _chunks(text)]
+def _dictionary(chunks: list[bytes]) -> bytes:
+    """A Zstandard dictionary of the chunks; of too few for training, their plain bytes."""
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, chunks).as_bytes()
     except zstandard.ZstdError:
