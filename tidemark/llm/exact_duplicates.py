@@ -88,7 +88,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def without_exact_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents with all their columns, one row for each text."""
-    rows = docs.select(F.struct("*").alias("doc"), text_digest(F.col("text")).alias("text_sha256"))
-    return (rows.join(_kept_ids(docs), "text_sha256").where(F.col("doc.doc_id").eqNullSafe(F.col("keep_id")))
-            .dropDuplicates(["text_sha256"]).select("doc.*"))
+    """The documents with all their columns, one row for each text.
+
+    Texts are dealt out by document id and digest together, so the copies of a common text spread over all tasks.
+    Repeated rows, and rows without ``doc_id`` that share a text, are reduced to one before they move.
+    """
+    # An id as text, so that a missing one is a value of its own and the join needs no other order than the step before.
+    owner = F.coalesce(F.col("owner_id").cast("string"), F.lit(""))
+    rows = (docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("owner_id"),
+                        text_digest(F.col("text")).alias("text_sha256"))
+            .withColumn("owner", owner).dropDuplicates(["owner", "text_sha256"]))
+    kept = _kept_ids(docs).withColumnRenamed("keep_id", "owner_id").select(owner.alias("owner"), "text_sha256")
+    return rows.join(kept, ["owner", "text_sha256"], "left_semi").select("doc.*")
