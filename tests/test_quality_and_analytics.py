@@ -31,6 +31,22 @@ def test_checks_find_planted_faults(spark):
                       "expression:positive": 1}
 
 
+def test_checks_counted_during_the_write_report_the_same(spark, tmp_path):
+    checks = (Q.NotNull("k"), Q.Unique("k"), Q.UniqueGrain(("k", "v")), Q.AcceptedValues("v", ("a", "b")),
+              Q.Expression("short", "length(v) < 3"))
+    rows = [(1, "a"), (1, "a"), (None, "c"), (2, "c"), (3, "long"), (4, None), (None, None)]
+    df = spark.createDataFrame(rows, "k int, v string").repartition(3)
+    for name, part in {"all": df, "none": df.limit(0), "right": df.where("k = 4"), "never": df.where("false")}.items():
+        counted = Q.write_counted(part, str(tmp_path / name), checks)
+        written = spark.read.parquet(str(tmp_path / name))
+        found = sorted(map(tuple, Q.check_report(written, checks, "m", counted).collect()))
+        assert found == sorted(map(tuple, Q.check_report(written, checks, "m").collect()))
+        assert len(found) == len(checks) and (sum(n for *_, n in found) > 0) == (name == "all")
+    assert counted == {"not_null:k": 0, "accepted_values:v": 0, "expression:short": 0}
+    report = {check: n for _, check, n in Q.check_report(df, checks, "m").collect()}
+    assert report == {"not_null:k": 2, "unique:k": 1, "unique_grain:k,v": 1, "accepted_values:v": 2, "expression:short": 1}
+
+
 def test_midnight_and_price_checks_on_planted_rows(spark):
     market = raw_row("coingecko", "coins_markets", {"id": "c", "symbol": "c", "name": "C", "current_price": -1},
                      observed_at=t(2026, 1, 1, 5), extracted_at=t(2026, 1, 1, 6))

@@ -96,13 +96,8 @@ def ohlc_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ohlcv_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Daily OHLCV mart, written in full; its grain, not-null and midnight checks run after the build and their
-    report is written beside it."""
-    path = work_dir(spark, "mart_ohlcv_daily")
-    built = M.publish(M.ohlcv_daily(raw_records(spark, root)), f"{path}/mart")
-    Q.check_report(built, Q.OHLCV_DAILY_CHECKS, model="mart_ohlcv_daily").write.mode("overwrite").parquet(
-        f"{path}/check_report")
-    return built
+    """Daily OHLCV mart, written in full, with the report of its grain, not-null and midnight checks beside it."""
+    return _checked_mart(M.ohlcv_daily(raw_records(spark, root)), Q.OHLCV_DAILY_CHECKS, "mart_ohlcv_daily")
 
 
 def mart_coins(spark: SparkSession, root: str) -> DataFrame:
@@ -114,10 +109,12 @@ def mart_order_books(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _checked_mart(mart: DataFrame, checks, model: str) -> DataFrame:
-    """The published mart; its check report is written first, beside it."""
+    """The published mart, with its check report beside it; the mart is computed once for both."""
     path = work_dir(mart.sparkSession, model)
-    Q.check_report(mart, checks, model=model).write.parquet(f"{path}/check_report")
-    return M.publish(mart, f"{path}/mart")
+    counted = Q.write_counted(mart, f"{path}/mart", checks)
+    written = mart.sparkSession.read.parquet(f"{path}/mart")
+    Q.check_report(written, checks, model, counted).write.parquet(f"{path}/check_report")
+    return written
 
 
 def mart_curated_assets(spark: SparkSession, root: str) -> DataFrame:

@@ -11,16 +11,17 @@ Each check returns the offending rows (an empty result passes):
 ``check_report`` runs a model's declared checks as one summary table
 ``(model, check, failures)``: all row-level checks share a single scan with
 ``count_if`` aggregates, and every key check is one grouped aggregate with
-map-side combine.
+map-side combine. ``write_counted`` takes the row-level counts while a model
+is written, so its report needs no scan for them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -113,41 +114,59 @@ def check_expression(df: DataFrame, predicate: str | Column) -> DataFrame:
 
 # --- a model's declared checks as one report --------------------------------------------------------
 
-def check_report(df: DataFrame, checks: Sequence, model: str) -> DataFrame:
-    """``(model, check, failures)`` for every declared check, passing ones included."""
+def row_counts(checks: Sequence) -> list[Column]:
+    """For each row-level check, the number of rows that fail it, as an aggregate that has the check's name."""
+    counts = []
+    for c in checks:
+        if isinstance(c, NotNull):
+            fails = F.col(c.column).isNull()
+        elif isinstance(c, AcceptedValues):
+            fails = ~F.col(c.column).isin(list(c.values))
+        elif isinstance(c, Expression):
+            fails = ~F.coalesce(F.expr(c.predicate), F.lit(True))
+        else:
+            continue
+        counts.append(F.count_if(fails).alias(c.name))
+    return counts
+
+
+def write_counted(df: DataFrame, path: str, checks: Sequence) -> dict[str, int]:
+    """Write the rows as Parquet to ``path``; how many of them fail each row-level check, counted on the way.
+
+    The counts are taken in the stage that writes. A task of it that runs again after a lost executor counts once.
+    """
+    counts = row_counts(checks)
+    if not counts:
+        df.write.parquet(path)
+        return {}
+    seen = Observation()
+    df.observe(seen, *counts).write.parquet(path)
+    return seen.get
+
+
+def check_report(df: DataFrame, checks: Sequence, model: str, counted: Mapping[str, int] | None = None) -> DataFrame:
+    """``(model, check, failures)`` for every declared check, passing ones included.
+
+    ``counted`` is what ``write_counted`` found for these rows; without it they are scanned for the row-level checks.
+    """
     spark = df.sparkSession
-    row_level = [c for c in checks if isinstance(c, (NotNull, AcceptedValues, Expression))]
-    parts: list[DataFrame] = []
-    if row_level:
-        aggs = []
-        for c in row_level:
-            if isinstance(c, NotNull):
-                aggs.append(F.count_if(F.col(c.column).isNull()).alias(c.name))
-            elif isinstance(c, Expression):
-                aggs.append(F.count_if(~F.coalesce(F.expr(c.predicate), F.lit(True))).alias(c.name))
-        counts = df.agg(*aggs) if aggs else None
-        if counts is not None:
-            stack = F.explode(F.array(*[
-                F.struct(F.lit(a.name).alias("check"), F.col(f"`{a.name}`").cast("bigint").alias("failures"))
-                for a in row_level if not isinstance(a, AcceptedValues)
-            ]))
-            parts.append(counts.select(stack.alias("r")).select("r.check", "r.failures"))
-        for c in row_level:
-            if isinstance(c, AcceptedValues):
-                bad = check_accepted_values(df, c.column, c.values)
-                parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(
-                    F.lit(c.name).alias("check"), "failures"))
+    if counted is None:
+        counts = row_counts(checks)
+        counted = df.agg(*counts).first().asDict() if counts else {}
+    known, parts = [], []
     for c in checks:
         if isinstance(c, Unique):
             bad = check_unique(df, c.column)
         elif isinstance(c, UniqueGrain):
             bad = check_unique_grain(df, list(c.columns))
+        elif isinstance(c, AcceptedValues) and counted[c.name]:
+            # This check reports values, not rows.
+            bad = check_accepted_values(df, c.column, c.values)
         else:
+            known.append((c.name, counted[c.name]))
             continue
         parts.append(bad.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(c.name).alias("check"), "failures"))
-    if not parts:
-        return spark.createDataFrame([], "model string, check string, failures bigint")
-    report = reduce(DataFrame.unionByName, parts)
+    report = reduce(DataFrame.unionByName, parts, spark.createDataFrame(known, "check string, failures bigint"))
     return report.select(F.lit(model).alias("model"), "check", F.col("failures").cast("bigint").alias("failures"))
 
 

@@ -3,8 +3,9 @@
 ``model_builders`` states every model as a function of its upstream models.
 ``refresh`` writes each one in full under a run folder in dependency order
 (so a mart reads its published staging table instead of re-parsing raw
-payloads), runs each model's declared checks on the written table and writes
-the check report beside the marts. ``MARTS_BY_ENTITY`` says which models an
+payloads), counts the rows that fail its declared checks on the way, runs the
+checks of keys on the written table and writes the check report beside the
+marts. ``MARTS_BY_ENTITY`` says which models an
 entity feeds, so an incremental refresh rebuilds only those.
 """
 
@@ -115,9 +116,11 @@ def _closure(names: Iterable[str], given: Iterable[str] = ()) -> list[str]:
     return out
 
 
-def check_report(models: dict[str, DataFrame]) -> DataFrame:
+def check_report(models: dict[str, DataFrame], counted: dict[str, dict[str, int]]) -> DataFrame:
     """(model, check, failures) for the declared checks of the given built models.
 
+    ``counted`` holds the row-level counts of models taken while they were written.
+
     Each model's report is a handful of rows (one per declared check), computed concurrently and gathered on
     the driver; its size depends on the number of checks, never on the data.
     """
@@ -126,7 +129,7 @@ def check_report(models: dict[str, DataFrame]) -> DataFrame:
 
     def one(item):
         name, df = item
-        return [tuple(r) for r in Q.check_report(df, checks_of(name), name).collect()]
+        return [tuple(r) for r in Q.check_report(df, checks_of(name), name, counted.get(name)).collect()]
 
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
         rows = [row for part in pool.map(one, checked) for row in part]
@@ -150,13 +153,14 @@ def refresh(builders: dict[str, Builder], run_dir: str, only: Iterable[str] | No
     wanted = list(builders) if only is None else [n for n in builders if n in set(only)]
     published: dict[str, DataFrame] = dict(given or {})
     todo = _closure(wanted, published)
+    counted: dict[str, dict[str, int]] = {}
 
     def get(name: str) -> DataFrame:
         return published[name]
 
     def build(name: str) -> tuple[str, DataFrame]:
         df = builders[name](get)
-        df.write.parquet(f"{building}/{name}")
+        counted[name] = Q.write_counted(df, f"{building}/{name}", checks_of(name))
         return name, df.sparkSession.read.parquet(f"{building}/{name}")
 
     with ThreadPoolExecutor(max_workers=PARALLEL_JOBS) as pool:
@@ -164,7 +168,7 @@ def refresh(builders: dict[str, Builder], run_dir: str, only: Iterable[str] | No
             wave = [n for n in todo if n not in published and all(d in published for d in DEPENDS.get(n, ()))]
             for name, df in pool.map(build, wave):
                 published[name] = df
-    report = check_report({n: published[n] for n in wanted if checks_of(n)})
+    report = check_report({n: published[n] for n in wanted if checks_of(n)}, counted)
     spark = next(iter(published.values())).sparkSession
     report.write.parquet(f"{building}/_check_report")
     move(spark, building, run_dir)
