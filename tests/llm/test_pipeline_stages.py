@@ -57,6 +57,13 @@ def test_copies_without_an_id_leave_one_row(spark):
     assert sorted(((r.doc_id, r.text or "") for r in kept), key=repr) == [(3, "other"), (None, ""), (None, "same")]
 
 
+def test_a_large_partition_keeps_one_row_of_each_text(spark):
+    # More rows in one partition than Spark hands to Python at once.
+    rows = spark.range(0, 25_000, 1, 1).selectExpr("id AS doc_id", "CAST(id % 20000 AS string) AS text")
+    kept = without_exact_duplicates(rows)
+    assert kept.count() == 20_000 and kept.where("doc_id >= 20000").count() == 0
+
+
 def test_no_two_similar_documents_stay(spark, docs, odd):
     kept = corpus_pipeline.dissimilar_texts(spark, corpus_pipeline.distinct_texts(spark, docs, odd), odd)
     assert kept.columns == docs.columns

@@ -43,7 +43,7 @@ def _merge_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             differs |= pc.not_equal(key.slice(1), key.slice(0, rows.num_rows - 1)).to_numpy(zero_copy_only=False)
         first = np.concatenate([[0], np.flatnonzero(differs) + 1])
         sizes = np.add.reduceat(rows.column("group_size").to_numpy(), first)
-        merged = rows.take(pa.array(first)).set_column(4, "group_size", pa.array(sizes)).combine_chunks()
+        merged = rows.take(pa.array(first)).set_column(4, rows.schema.field(4), pa.array(sizes)).combine_chunks()
         *_, whole = merged.to_batches()
         last = whole.slice(whole.num_rows - 1)
         if whole.num_rows > 1:
