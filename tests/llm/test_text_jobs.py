@@ -131,6 +131,14 @@ def test_exact_duplicates_keep_the_smallest_id(docs, empty):
     assert exact_duplicates.exact_duplicates(empty).count() == 0
 
 
+def test_exact_duplicates_of_a_large_partition(spark):
+    # More rows in one partition than Spark hands to Python at once; copies lie far apart.
+    rows = spark.range(0, 25_000, 1, 1).selectExpr("id AS doc_id", "CAST(id % 20000 AS string) AS text")
+    found = exact_duplicates.exact_duplicates(rows)
+    assert found.count() == 25_000
+    assert found.where("keep_id != doc_id % 20000 OR group_size != IF(keep_id < 5000, 2, 1)").count() == 0
+
+
 def test_near_duplicates_link_similar_sets_only(docs, empty):
     got = {(r["doc_id"], r["n_shingles"]): r["component_id"] for r in near_duplicates.near_duplicates(docs).collect()}
     by_id = {i: c for (i, _), c in got.items()}
