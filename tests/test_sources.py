@@ -269,3 +269,11 @@ def test_captured_payloads_keep_numbers_as_written(spark):
     for records, count in ((api.response_list_explode(df), 2), (api.response_object_unwrap(df), 1),
                            (api.market_snapshot_records(df), 1)):
         assert [json.dumps(json.loads(r["payload"])) for r in records.collect()] == [json.dumps(json.loads(item))] * count
+
+
+def test_records_of_delivered_files_keep_their_order_in_the_file(spark, tmp_path):
+    # Delivered files are numbered by a hash, which fills the whole range of a long.
+    (tmp_path / "m.csv").write_text("observation_date,SER1\n2026-01-05,1.5\n2026-01-12,2\n")
+    files = csv_files.read_delivered_files(spark, str(tmp_path / "*.csv"), "fred_series")
+    records = csv_files.csv_extracted_records(files, dt.datetime(2026, 5, 1, tzinfo=dt.timezone.utc)).orderBy("input_seq").collect()
+    assert [r["source_record_id"] for r in records] == ["SER1|2026-01-05", "SER1|2026-01-12"]
