@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -91,10 +94,49 @@ def candle_price_check(candles: DataFrame, tickers: DataFrame, mappings: DataFra
                        "_last.priced_at", ratio.alias("ratio"))
 
 
+# Coins are dealt into so many blocks, and each pair of blocks is one group of the correlation.
+COIN_BLOCKS = 32
+
+
+def _correlated(min_days: int) -> Callable[[pa.Table], pa.Table]:
+    """The pairs of one group: coins of its first block with those of its second, or of its one block among each other."""
+    def pairs(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("coin_id").combine_chunks()
+        history = pa.concat_arrays(rows["moves"].chunks)
+        days, day = np.unique(history.flatten().field("day").cast(pa.int32()).to_numpy(), return_inverse=True)
+        coin = np.repeat(np.arange(rows.num_rows), history.value_lengths().to_numpy())
+        have, move = np.zeros((rows.num_rows, days.size), bool), np.zeros((rows.num_rows, days.size))
+        have[coin, day], move[coin, day] = True, history.flatten().field("move").to_numpy()
+        block, one_block = rows["block"].to_numpy(), rows["first"][0] == rows["second"][0]
+        found = [(np.empty(0, int), np.empty(0, int), np.empty(0, int), np.empty(0), np.empty(0, bool))]
+        for a in range(rows.num_rows - 1):
+            b = np.arange(a + 1, rows.num_rows)
+            b = b if one_block else b[block[b] != block[a]]
+            common = have[b] & have[a]
+            n = common.sum(axis=1)
+            b, common, n = (x[n >= min_days] for x in (b, common, n))
+            of_a, of_b = np.where(common, move[a], 0), np.where(common, move[b], 0)
+            of_a = np.where(common, of_a - (of_a.sum(axis=1) / n)[:, None], 0)
+            of_b = np.where(common, of_b - (of_b.sum(axis=1) / n)[:, None], 0)
+            moved = np.minimum(np.ptp(of_a, axis=1), np.ptp(of_b, axis=1)) > 1e-9
+            scale = np.sqrt((of_a ** 2).sum(axis=1)) * np.sqrt((of_b ** 2).sum(axis=1))
+            r = np.divide((of_a * of_b).sum(axis=1), scale, out=np.zeros(b.size), where=moved)
+            found.append((np.full(b.size, a), b, n, np.clip(r, -1, 1), ~moved))
+        a, b, n, r, unmoved = (np.concatenate(x) for x in zip(*found))
+        return pa.table({"vs_currency": rows["vs_currency"].take(pa.array(a)), "coin_a": rows["coin_id"].take(pa.array(a)),
+                         "coin_b": rows["coin_id"].take(pa.array(b)), "days": pa.array(n, pa.int64()),
+                         "correlation": pa.array(r, mask=unmoved)})
+
+    return pairs
+
+
 def coin_move_correlation(daily: DataFrame, min_days: int = 2) -> DataFrame:
     """How far the daily price moves of two coins go together, for every pair with ``min_days`` common days.
 
     A move is the change of the close from the calendar day before; days without one before them have none.
+
+    The histories of coins are moved, not their pairs: each goes to ``COIN_BLOCKS`` groups, however many coins there are,
+    and every pair meets in one of them.
     """
     closes = daily.where("coin_id IS NOT NULL AND vs_currency IS NOT NULL AND observed_at IS NOT NULL AND close > 0").select(
         "vs_currency", "coin_id", F.to_date("observed_at").alias("day"), F.col("close").cast("double").alias("close"))
@@ -102,9 +144,9 @@ def coin_move_correlation(daily: DataFrame, min_days: int = 2) -> DataFrame:
     moves = closes.withColumn("move", F.when(
         F.date_diff("day", F.lag("day").over(before)) == 1, F.col("close") / F.lag("close").over(before) - 1)).where(
         "move IS NOT NULL")
-    a, b = (moves.select("vs_currency", "day", F.col("coin_id").alias(f"coin_{s}"), F.col("move").alias(s)) for s in "ab")
-    pairs = a.join(b, ["vs_currency", "day"]).where("coin_a < coin_b").groupBy("vs_currency", "coin_a", "coin_b").agg(
-        F.count("*").alias("days"), F.corr("a", "b").alias("r"),
-        F.least(F.max("a") - F.min("a"), F.max("b") - F.min("b")).alias("spread"))
-    return pairs.where(F.col("days") >= min_days).select(
-        "vs_currency", "coin_a", "coin_b", "days", F.when(F.col("spread") > 1e-9, F.col("r")).alias("correlation"))
+    coins = moves.groupBy("vs_currency", "coin_id").agg(F.collect_list(F.struct("day", "move")).alias("moves"))
+    block = F.pmod(F.xxhash64("coin_id"), F.lit(COIN_BLOCKS)).cast("int")
+    dealt = coins.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(COIN_BLOCKS - 1)))).select(
+        "*", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"))
+    return dealt.drop("other").groupBy("vs_currency", "first", "second").applyInArrow(
+        _correlated(min_days), "vs_currency string, coin_a string, coin_b string, days bigint, correlation double")
