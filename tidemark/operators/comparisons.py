@@ -23,19 +23,38 @@ def _slice(time: Column, span: dt.timedelta) -> Column:
     return F.floor(F.unix_micros(time) / F.lit(_micros(span)))
 
 
-def over_span(rows: DataFrame, keys: list[str], time: str, span: dt.timedelta, **aggregates: Column) -> DataFrame:
+def _plus(a: Column, b: Column) -> Column:
+    return F.coalesce(a + b, a, b)
+
+
+# Functions whose results over two sets of rows can be merged into the result over both.
+MERGED = {F.count: _plus, F.sum: _plus, F.max: F.greatest, F.min: F.least}
+
+
+def over_span(rows: DataFrame, keys: list[str], time: str, span: dt.timedelta,
+              **aggregates: tuple[Callable[[Column], Column], Column]) -> DataFrame:
     """``rows`` with aggregates over the rows of equal ``keys`` from less than ``span`` before each row up to its own time.
 
+    An aggregate is a function of ``MERGED`` and the value that it takes. ``time`` must not be null.
+
     A window over a whole key would put a busy market into one task. Here time is cut into slices of length ``span``, and
-    each slice is a window of its own. It is given the rows of the slice before too, which is as far back as its own
-    rows can look. So each row moves twice, whatever the length of the history. ``time`` must not be null.
+    each slice is given the rows of the slice before too, which is as far back as its own rows can look. So each row moves
+    twice, whatever the length of the history. A frame that slides would visit every row once for each row that sees it.
+    Instead, what a row sees is merged from two frames that only grow: its own slice up to its time, and the slice before
+    from its end backwards.
     """
     own = _slice(F.col(time), span)
     dealt = rows.select("*", F.explode(F.array(own, own + 1)).alias("_slice"), own.alias("_own"))
-    window = (Window.partitionBy(*keys, "_slice").orderBy(F.unix_micros(time))
-              .rangeBetween(1 - _micros(span), Window.currentRow))
-    seen = dealt.select("*", *[value.over(window).alias(name) for name, value in aggregates.items()])
-    return seen.where("_slice = _own").drop("_slice", "_own")
+    is_own = F.col("_slice") == F.col("_own")
+    # The last time at which a row is seen, for rows of the slice before; in micros, as the frames need whole numbers.
+    micros = F.unix_micros(time) + F.when(is_own, 0).otherwise(_micros(span))
+    slices = Window.partitionBy(*keys, "_slice")
+    until_now = slices.orderBy(micros).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    still_seen = slices.orderBy(-micros).rangeBetween(Window.unboundedPreceding, -1)
+    seen = dealt.select("*", *[
+        MERGED[function](function(F.when(is_own, value)).over(until_now), function(F.when(~is_own, value)).over(still_seen))
+        .alias(name) for name, (function, value) in aggregates.items()])
+    return seen.where(is_own).drop("_slice", "_own")
 
 
 def last_or_close() -> Column:
@@ -52,8 +71,8 @@ def ticker_range_check(tickers: DataFrame) -> DataFrame:
         tickers.where("observed_at IS NOT NULL").select(
             "exchange_id", "symbol", "observed_at", last_or_close().alias("_price"), F.col("high_price").alias("reported_high"),
             F.col("low_price").alias("reported_low")),
-        ["exchange_id", "symbol"], "observed_at", DAY, ticks=F.count("*"), high=F.max(price), low=F.min(price),
-        avg_price=F.avg(price.cast("double")))
+        ["exchange_id", "symbol"], "observed_at", DAY, ticks=(F.count, F.lit(1)), high=(F.max, price), low=(F.min, price),
+        total=(F.sum, price.cast("double")), priced=(F.count, price)).withColumn("avg_price", F.try_divide("total", "priced"))
     outside = F.coalesce(F.col("high") > F.col("reported_high"), F.lit(False)) | F.coalesce(
         F.col("low") < F.col("reported_low"), F.lit(False))
     return seen.select("exchange_id", "symbol", "observed_at", "ticks", "high", "low", "avg_price", "reported_high",
