@@ -24,11 +24,11 @@ def _slice(time: Column, span: dt.timedelta) -> Column:
 
 
 def _plus(a: Column, b: Column) -> Column:
-    return F.coalesce(a + b, a, b)
+    return F.coalesce(F.try_add(a, b), a, b)
 
 
 # Functions whose results over two sets of rows can be merged into the result over both.
-MERGED = {F.count: _plus, F.sum: _plus, F.max: F.greatest, F.min: F.least}
+MERGED = {F.count: _plus, F.sum: _plus, F.try_sum: _plus, F.max: F.greatest, F.min: F.least}
 
 
 def over_span(rows: DataFrame, keys: list[str], time: str, span: dt.timedelta,
@@ -72,7 +72,11 @@ def ticker_range_check(tickers: DataFrame) -> DataFrame:
             "exchange_id", "symbol", "observed_at", last_or_close().alias("_price"), F.col("high_price").alias("reported_high"),
             F.col("low_price").alias("reported_low")),
         ["exchange_id", "symbol"], "observed_at", DAY, ticks=(F.count, F.lit(1)), high=(F.max, price), low=(F.min, price),
-        total=(F.sum, price.cast("double")), priced=(F.count, price)).withColumn("avg_price", F.try_divide("total", "priced"))
+        exact=(F.try_sum, price), total=(F.sum, price.cast("double")), priced=(F.count, price))
+    # Decimals add up exactly, so the mean does not depend on the order; sums too large for them are doubles.
+    largest = F.greatest(F.abs("high"), F.abs("low")).cast("double")
+    total = F.when(largest * F.col("priced") < 1e19, F.col("exact").cast("double")).otherwise(F.col("total"))
+    seen = seen.withColumn("avg_price", F.try_divide(total, F.col("priced")))
     outside = F.coalesce(F.col("high") > F.col("reported_high"), F.lit(False)) | F.coalesce(
         F.col("low") < F.col("reported_low"), F.lit(False))
     return seen.select("exchange_id", "symbol", "observed_at", "ticks", "high", "low", "avg_price", "reported_high",
