@@ -255,6 +255,27 @@ def test_language_and_quality_learn_from_labels(spark, docs, empty):
     assert 0 <= text_quality.fit(nothing).scorer()("some text")[0] <= 1
 
 
+def test_language_measures_each_text_once(spark, monkeypatch):
+    measured, plain = spark.sparkContext.accumulator(0), language.text_function
+
+    def counting(make, schema):
+        def make_counted():
+            of_text = make()
+
+            def counted(text):
+                measured.add(1)
+                return of_text(text)
+            return counted
+        return plain(make_counted, schema)
+
+    monkeypatch.setattr(language, "text_function", counting)
+    texts = spark.createDataFrame([(i, f"{word} {word}", "en") for i, word in enumerate(WORDS)] + [(99, "", "en")],
+                                  "doc_id long, text string, lang string")
+    model = language.fit(texts)
+    assert measured.value == len(WORDS) + 1
+    assert model.predict(WORDS[0])[0] == "en"
+
+
 def test_a_sample_has_every_label(spark):
     labelled = spark.range(2_400).selectExpr("id as doc_id", "concat('label ', id % 1200) as label")
     assert samples.sample_per_label(labelled, "label", 5).select("label").distinct().count() == 1_200

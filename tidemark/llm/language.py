@@ -129,8 +129,9 @@ def fit(labelled: DataFrame, sample_size: int = 400, clusters: int = 4, toleranc
     measure = text_function(lambda: _measures, "places array<int>, counts array<long>, middle array<int>")
     path = work_dir(labelled.sparkSession, "language_sample")
     (sample_per_label(rows, "lang", sample_size).select("lang", measure(F.col("text")).alias("found"))
-     .where(F.size("found.places") > 0).select("lang", "found.*").write.parquet(path))
-    sample = labelled.sparkSession.read.parquet(path)
+     .select("lang", "found.*").write.parquet(path))
+    # Texts without letters are left out here: a condition before the write would measure every text twice.
+    sample = labelled.sparkSession.read.parquet(path).where(F.size("places") > 0)
 
     texts_with = np.zeros(PLACES)
     for place, texts in sample.select(F.explode("places").alias("place")).groupBy("place").count().collect():

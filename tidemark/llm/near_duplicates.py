@@ -80,8 +80,9 @@ def shingle_levels(docs: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            hashes = [_shingles(text) for text in batch.column(0).to_pylist()]
-            total += np.bincount(_counter(np.concatenate([*hashes, np.empty(0, np.uint64)])), minlength=COUNTERS)
+            for part in range(0, batch.num_rows, 1000):
+                hashes = [_shingles(text) for text in batch.column(0).slice(part, 1000).to_pylist()]
+                total += np.bincount(_counter(np.concatenate(hashes)), minlength=COUNTERS)
         slices = [part.astype("<i8").tobytes() for part in np.split(total, SLICES)]
         yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(slices)], names=["slice", "counts"])
 
