@@ -144,3 +144,25 @@ def test_identity_check_finds_changed_rows_only(spark):
     ids = {r["source_record_id"]: r["id"] for r in moved.collect()}
     found = {r["id"] for r in L.identity_check(moved).where("mismatched").collect()}
     assert found == {ids["2"], ids["3"]}
+
+
+def test_a_batch_is_computed_once_while_it_lands(spark, tmp_path):
+    """Records can be costly to form, so dividing a batch from its breaching records must not form them again."""
+    formed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def payload(i):
+        formed.add(1)
+        return '{"id": "a%d", "name": "A"}' % i if i else "[]"
+
+    batch = spark.range(4).select(
+        F.col("id").alias("input_seq"), F.lit("coingecko").alias("source"), F.lit("asset_platforms_list").alias("entity"),
+        payload.asNondeterministic()("id").alias("payload"), F.lit("2026-01-01").cast("timestamp").alias("extracted_at"),
+        F.lit(None).cast("timestamp").alias("observed_at"), F.col("id").cast("string").alias("source_record_id"),
+        F.lit(None).cast("string").alias("batch_id"))
+    raw = spark.createDataFrame([], L.RAW_SCHEMA)
+    tagged = L.land_batch(batch, raw, str(tmp_path), dt.datetime(2026, 1, 2), "b")
+    assert tagged.where("inserted and is_valid and batch_id = 'b'").count() == 3
+    refused = spark.read.parquet(f"{tmp_path}/quarantine").collect()
+    assert [(r.input_seq, r.payload, r.batch_id, r.breaches) for r in refused] == [(0, "[]", None, ["payload"])]
+    assert formed.value == 4
